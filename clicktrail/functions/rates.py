@@ -35,4 +35,4 @@ def float_text(rate32: Column) -> Column:
 
 def six_decimals(rate: Column) -> Column:
     """The rate with exactly six decimals and no leading zero: .333333, 1.000000."""
-    return F.format_number(rate, SIX_DECIMALS_PATTERN)
+    return F.call_function("format_number", rate, F.lit(SIX_DECIMALS_PATTERN))

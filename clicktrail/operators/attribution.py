@@ -19,9 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.chains import DEFAULT_BUCKET_SECONDS, search_positions
+from clicktrail.operators.chains import DEFAULT_BUCKET_SECONDS, POSITION_COLUMNS, search_positions
 from clicktrail.operators.impressions import dedupe_keyed, keyed, search_table
 from clicktrail.operators.keys import SEARCH, SESSION
+from clicktrail.sources.workspace import shared_root
 
 ATTRIBUTED_COLUMNS = [
     "udid", "sessionid", "searchterm", "querytimestamp", "gameid", "numshow", "numclick", "numremain", "datekey",
@@ -29,9 +30,8 @@ ATTRIBUTED_COLUMNS = [
 
 
 def chain_copies(deduped: DataFrame, positions: DataFrame) -> DataFrame:
-    """Kept rows with the pos, chain and chain end of their search."""
-    placed = positions.select(SESSION, SEARCH, "pos", "chain", "chain_end")
-    return deduped.join(placed, [SESSION, SEARCH])
+    """Kept rows with their search's position columns (pos, chain, chain_end, ...)."""
+    return deduped.join(positions, [SESSION, SEARCH])
 
 
 def credit_chains(copies: DataFrame) -> DataFrame:
@@ -64,9 +64,15 @@ def credit_chains(copies: DataFrame) -> DataFrame:
     )
 
 
-def receive(credited: DataFrame, positions: DataFrame) -> DataFrame:
-    """Name the receiving search of each credited row by joining on (session, pos)."""
-    return credited.join(positions.select(SESSION, "pos", SEARCH), [SESSION, "pos"])
+def receive(credited: DataFrame, copies: DataFrame) -> DataFrame:
+    """Name the receiving search of each credited row by joining on (session, pos).
+
+    Every search has at least one copy, so the searches by position come from
+    the copies themselves: they are already clustered by search, which makes
+    the distinct free of a shuffle and spares a second pass over the positions.
+    """
+    targets = copies.select(SESSION, "pos", SEARCH).distinct()
+    return credited.join(targets, [SESSION, "pos"])
 
 
 def flat_attributed(received: DataFrame) -> DataFrame:
@@ -100,14 +106,31 @@ class Attribution:
     received: DataFrame
 
     @classmethod
-    def of(cls, normalized: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> "Attribution":
+    def of(
+        cls, normalized: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, materialize: bool = False
+    ) -> "Attribution":
+        """Plan attribution of normalized rows.
+
+        The plan is a DAG: search positions feed both the copies and the
+        lookup of receiving searches, and reports read several stages.  With
+        `materialize`, the copies (kept rows with their positions) are written
+        once to the session's reliable checkpoint folder, and the positions,
+        kept rows and lookups are all read from there, so no stage above them
+        runs twice and the lineage is cut for fault tolerance.
+        """
         rows = keyed(normalized)
         deduped = dedupe_keyed(rows)
         searches = search_table(rows)
         positions = search_positions(searches, bucket_seconds)
         copies = chain_copies(deduped, positions)
+        if materialize:
+            shared_root(normalized.sparkSession)
+            copies = copies.checkpoint(eager=True)
+            positions = copies.select(*POSITION_COLUMNS).distinct()
+            deduped = copies.select(SESSION, SEARCH, "gameid", "click", "remain")
+            searches = positions.select(SESSION, SEARCH, "clicked")
         credited = credit_chains(copies)
-        received = receive(credited, positions)
+        received = receive(credited, copies)
         return cls(rows, deduped, searches, positions, copies, credited, received)
 
     @property
@@ -115,6 +138,8 @@ class Attribution:
         return flat_attributed(self.received)
 
 
-def attribute_results(normalized: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def attribute_results(
+    normalized: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, materialize: bool = False
+) -> DataFrame:
     """Attributed rows of normalized impressions, in the stored layout."""
-    return Attribution.of(normalized, bucket_seconds).attributed
+    return Attribution.of(normalized, bucket_seconds, materialize).attributed

@@ -55,20 +55,21 @@ def search_positions(searches: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     unbounded, current = Window.unboundedPreceding, Window.currentRow
     following = Window.unboundedFollowing
     in_bucket = Window.partitionBy(SESSION, "_bucket").orderBy(*newest_first())
+    whole_bucket = in_bucket.rowsBetween(unbounded, following)
     local = searches.withColumn("_bucket", time_bucket(F.col(f"{SEARCH}.ts"), bucket_seconds))
     local = local.withColumn("_lr", F.row_number().over(in_bucket).cast("bigint"))
     clicked_lr = F.when(F.col("clicked"), F.col("_lr"))
+    # Per-search and per-bucket figures share one sort of the bucket's searches.
     local = local.select(
         "*",
         F.max(clicked_lr).over(in_bucket.rowsBetween(unbounded, current)).alias("_click_before"),
         F.min(clicked_lr).over(in_bucket.rowsBetween(1, following)).alias("_click_after"),
+        F.count(F.lit(1)).over(whole_bucket).alias("_count"),
+        F.min(clicked_lr).over(whole_bucket).alias("_first_click"),
+        F.max(clicked_lr).over(whole_bucket).alias("_last_click"),
     )
 
-    buckets = local.groupBy(SESSION, "_bucket").agg(
-        F.count(F.lit(1)).alias("_count"),
-        F.min(clicked_lr).alias("_first_click"),
-        F.max(clicked_lr).alias("_last_click"),
-    )
+    buckets = local.where(F.col("_lr") == 1).select(SESSION, "_bucket", "_count", "_first_click", "_last_click")
     across = Window.partitionBy(SESSION).orderBy(F.col("_bucket").desc())
     buckets = buckets.withColumn(
         "_offset", F.coalesce(F.sum("_count").over(across.rowsBetween(unbounded, -1)), F.lit(0)).cast("bigint")
@@ -82,6 +83,7 @@ def search_positions(searches: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
         F.sum("_count").over(across.rowsBetween(unbounded, following)).alias("n_searches"),
     )
 
+    local = local.drop("_count", "_first_click", "_last_click")
     joined = local.join(buckets, [SESSION, "_bucket"])
     before = F.coalesce(F.col("_offset") + F.col("_click_before"), F.col("_prev_click"))
     after = F.coalesce(F.col("_offset") + F.col("_click_after"), F.col("_next_click"))

@@ -154,7 +154,7 @@ def test_log_matches_model(spark, which, sf001, odd):
     folder = sf001 if which == "sf0.01" else odd
     normalized = normalize_impressions(read_table(spark, folder, "search_impressions"))
     expected = sorted(model.attribute(_model_rows(normalized)), key=repr)
-    got = sorted((tuple(r) for r in attribute_results(normalized).collect()), key=repr)
+    got = sorted((tuple(r) for r in attribute_results(normalized, materialize=True).collect()), key=repr)
     assert len(got) == len(expected)
     assert got == expected
 
