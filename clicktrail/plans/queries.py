@@ -30,6 +30,8 @@ from clicktrail.sources.kvstore import store_drift as drift
 from clicktrail.sources.kvstore import store_validation as validate_store
 from clicktrail.sources.tables import read_table, table_path
 from clicktrail.sources.workspace import new_work_dir
+from clicktrail.streaming import jobs as SJ
+from clicktrail.streaming.refresh import impression_stream
 
 # Example parameters: the log's first and last day, the day before it holds the seed snapshot.
 FIRST_DAY = "20250601"
@@ -343,3 +345,53 @@ def kv_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_serving_files(spark: SparkSession, folder: str, snapshot: str = SEED_SNAPSHOT) -> DataFrame:
     return J.export_serving_files(spark, _snapshot(spark, folder, snapshot), new_work_dir(spark, "export"))
+
+
+# --- streams ----------------------------------------------------------------------------
+
+def _stream(spark, folder, name="search_impressions"):
+    return impression_stream(spark, folder, f"{name}.parquet")
+
+
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.stream_quarantine(spark, _stream(spark, folder), new_work_dir(spark, "stream-quarantine"))
+
+
+def stream_dedupe_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.stream_dedupe(spark, _stream(spark, folder), new_work_dir(spark, "stream-dedupe"))
+
+
+def stream_attributed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.stream_attributed_rows(spark, _stream(spark, folder), new_work_dir(spark, "stream-attributed"))
+
+
+def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.stream_daily_counts(spark, _stream(spark, folder), new_work_dir(spark, "stream-counts"))
+
+
+def stream_hourly_raw_ctr(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.stream_hourly_raw_ctr(spark, _stream(spark, folder), new_work_dir(spark, "stream-hourly"))
+
+
+def stream_publish_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the log's days, then publish each snapshot to the store as it lands."""
+    wh = _seeded_warehouse(spark, "stream-publish")
+    _seed(spark, folder, wh)
+    store = FileStore(spark, wh.store)
+    store.load(read_table(spark, folder, "ctr_store"))
+    J.cumulative_ctr_range(spark, _impressions(spark, folder), FIRST_DAY, LAST_DAY, wh)
+    return SJ.stream_publish_snapshots(spark, wh, store, f"{wh.root}/publish-checkpoint",
+                                       first=FIRST_DAY, last=LAST_DAY)
+
+
+def stream_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Regular days folded and published, then late rows streamed in as corrections."""
+    wh = _seeded_warehouse(spark, "stream-late")
+    _seed(spark, folder, wh)
+    store = FileStore(spark, wh.store)
+    store.load(read_table(spark, folder, "ctr_store"))
+    impressions = _impressions(spark, folder)
+    J.cumulative_ctr_range(spark, impressions, FIRST_DAY, LAST_DAY, wh)
+    late = _stream(spark, folder, "search_impressions_late")
+    return SJ.stream_late_corrections(spark, impressions, late, wh, FIRST_DAY, LAST_DAY, store,
+                                      f"{wh.root}/late-checkpoint")
