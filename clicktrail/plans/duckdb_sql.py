@@ -526,6 +526,28 @@ PUBLISHED_STORE_SQL = _published("sum_20250531")
 
 PUBLISHED_OLDER_STORE_SQL = _published("sum_20250530")
 
+HOURLY_RAW_CTR_SQL = _with(f"""
+SELECT strftime(DATE '1970-01-01' + CAST(floor({_LOCAL_MS} / 86400000) AS INTEGER), '%Y-%m-%d') || ' '
+       || lpad(CAST(CAST(floor((({_LOCAL_MS} % 86400000) + 86400000) % 86400000 / 3600000) AS INTEGER) AS VARCHAR),
+               2, '0') || ':00' AS hour_start,
+       query AS searchterm, gameid, count(*) AS shows, CAST(sum(click) AS BIGINT) AS clicks
+FROM deduped GROUP BY 1, 2, 3""")
+
+LAST_PUBLISHED_STORE_SQL = _folded("search_impressions", _FIRST, _LAST) + f""",
+states AS (
+    SELECT searchterm AS key, CAST(gameid AS VARCHAR) AS field, i, CAST(numclick / nullif(numshow, 0) AS FLOAT) AS f
+    FROM folded WHERE i >= 1 AND numshow IS NOT NULL AND searchterm IS NOT NULL AND numclick IS NOT NULL
+),
+entries AS (
+    SELECT key, field, {_FLOAT_TEXT} AS value FROM states
+    WHERE f IS NOT NULL AND f <> 0 AND NOT isnan(f) AND NOT isinf(f)
+    QUALIFY row_number() OVER (PARTITION BY key, field ORDER BY i DESC) = 1
+)
+SELECT key, field, value FROM entries
+UNION ALL
+SELECT s.key, s.field, s.value FROM ctr_store s
+WHERE NOT EXISTS (SELECT 1 FROM entries e WHERE e.key = s.key AND e.field = s.field)"""
+
 ORACLES = {
     "normalize_impressions": NORMALIZE_IMPRESSIONS_SQL,
     "quarantine_bad_impressions": QUARANTINED_ROWS_SQL,
@@ -582,4 +604,11 @@ ORACLES = {
     "publish_ctr_job": PUBLISHED_STORE_SQL,
     "kv_publish": PUBLISHED_OLDER_STORE_SQL,
     "export_serving_files": SERVING_ENTRIES_SQL,
+    "stream_quarantine": QUARANTINED_ROWS_SQL,
+    "stream_dedupe_impressions": DEDUPED_ROWS_SQL,
+    "stream_attributed_rows": ATTRIBUTED_ROWS_SQL,
+    "stream_daily_counts": DAILY_COUNTS_SQL,
+    "stream_hourly_raw_ctr": HOURLY_RAW_CTR_SQL,
+    "stream_publish_updates": LAST_PUBLISHED_STORE_SQL,
+    "stream_late_corrections": BACKFILLED_SNAPSHOT_SQL,
 }
