@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clicktrail.functions.datekeys import snapshot_of
 from clicktrail.operators import counts as C
 from clicktrail.operators import reports as R
+from clicktrail.operators import predictor as PR
 from clicktrail.operators import sketches as S
 from clicktrail.operators.attribution import Attribution
 from clicktrail.operators.chains import build_searches as nest_searches
@@ -395,3 +396,23 @@ def stream_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     late = _stream(spark, folder, "search_impressions_late")
     return SJ.stream_late_corrections(spark, impressions, late, wh, FIRST_DAY, LAST_DAY, store,
                                       f"{wh.root}/late-checkpoint")
+
+
+# --- click model -------------------------------------------------------------------------
+
+HISTORY_LAST_DAY = "20250612"
+
+
+def click_predictor(spark: SparkSession, folder: str, history_last: str = HISTORY_LAST_DAY) -> DataFrame:
+    """Click probability per (term, game) of the last days, learned from earlier days.
+
+    Features come from days up to `history_last`; the model is fitted on the
+    later days' shown games and scores every (term, game) shown on them.
+    """
+    rows = PR.examples(flat_deduped(typed_rows(_impressions(spark, folder))))
+    history = PR.History.of(rows.where(F.col("datekey") <= history_last))
+    later = rows.where(F.col("datekey") > history_last)
+    model = PR.fit_click_model(history, later)
+    pairs = later.groupBy("searchterm", "gameid").agg(
+        F.count(F.lit(1)).alias("shows"), F.sum("label").cast("bigint").alias("clicks"))
+    return PR.click_probability(model, history, pairs)
