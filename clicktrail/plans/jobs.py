@@ -164,9 +164,12 @@ def fold_range(
     """Every snapshot from `first` to `last`: snapshot(D) = cap(snapshot(D - 1) + daily(D)).
 
     Per pair, the seed and the pair's daily counts (at most one per day, so a
-    list bounded by the number of days) are folded day by day in date order
-    with the same null-skipping sums and cap as a single day's job.  A pair
-    whose summed shows are null drops out; pairs never expire otherwise.
+    list bounded by the number of days) are folded in date order with the same
+    null-skipping sums and cap as a single day's job.  A state only changes on
+    the first day (where the seed is capped) and on days with counts, because
+    capping a capped state changes nothing; so the fold visits those days only
+    and each state is then repeated up to the pair's next change.  A pair whose
+    summed shows are null drops out; pairs never expire otherwise.
     Output: one row per (pair, day) present, datekey 'sum_D'.
     """
     if remain_mode not in ("rate", "scaled"):
@@ -174,33 +177,40 @@ def fold_range(
     n = len(day_range(first, last))
     start = F.to_date(F.lit(first), "yyyyMMdd")
     values = ["numshow", "numclick", "numremain"]
-    seed_items = seed.groupBy(*PAIR).agg(*[F.sum(v).alias(v) for v in values]).select(
-        *PAIR, F.lit(0).alias("i"), *values
-    )
+    seed_pairs = seed.groupBy(*PAIR).agg(*[F.sum(v).alias(v) for v in values])
+    seed_items = seed_pairs.select(*PAIR, F.lit(0).alias("i"), F.struct(*values).alias("v"))
+    first_day = seed_pairs.select(*PAIR, F.lit(1).alias("i"), F.lit(None).cast(_STATE).alias("v"))
     day_items = daily.where(F.col("datekey").between(first, last)).select(
-        *PAIR, (F.datediff(F.to_date("datekey", "yyyyMMdd"), start) + 1).alias("i"), *values
+        *PAIR, (F.datediff(F.to_date("datekey", "yyyyMMdd"), start) + 1).alias("i"), F.struct(*values).alias("v")
+    )
+    items = seed_items.unionByName(first_day).unionByName(day_items).select(
+        F.struct(*PAIR).alias("_pair"), F.struct("i", "v").alias("_item")
     )
-    items = seed_items.unionByName(day_items).select(
-        F.struct(*PAIR).alias("_pair"), F.struct("i", F.struct(*values).alias("v")).alias("_item")
+    per_pair = items.groupBy("_pair").agg(F.array_sort(F.collect_list("_item")).alias("_items"))
+    # The first-day marker (no counts) only matters when the pair has no counts on the first day.
+    has_first = F.exists("_items", lambda x: (x["i"] == 1) & x["v"].isNotNull())
+    per_pair = per_pair.select(
+        "_pair", F.filter("_items", lambda x: ~((x["i"] == 1) & x["v"].isNull() & has_first)).alias("_items")
     )
-    per_pair = items.groupBy("_pair").agg(F.map_from_entries(F.collect_list("_item")).alias("_items"))
-
-    def step(acc, d):
-        prev = acc["state"]
-        x = F.try_element_at(F.col("_items"), d)
-        s = _null_sum(prev["numshow"], x["numshow"])
-        c = _null_sum(prev["numclick"], x["numclick"])
-        r = _null_sum(prev["numremain"], x["numremain"])
-        state = _cap_state(s, c, r, cap, remain_mode)
-        return F.struct(state.alias("state"), F.array_append(acc["out"], F.struct(d.alias("i"), state.alias("v")))
-                        .alias("out"))
+
+    def step(acc, item):
+        prev, x = acc["state"], item["v"]
+        merged = [_null_sum(prev[v], x[v]) for v in values]
+        state = F.when(item["i"] == 0, x).otherwise(_cap_state(*merged, cap, remain_mode))
+        changed = F.struct(item["i"].alias("i"), state.alias("v"))
+        out = F.when(item["i"] == 0, acc["out"]).otherwise(F.array_append(acc["out"], changed))
+        return F.struct(state.alias("state"), out.alias("out"))
 
     zero = F.struct(
-        F.try_element_at(F.col("_items"), F.lit(0)).cast(_STATE).alias("state"),
+        F.lit(None).cast(_STATE).alias("state"),
         F.array().cast(f"array<struct<i:int,v:{_STATE}>>").alias("out"),
     )
-    folded = per_pair.select("_pair", F.aggregate(F.sequence(F.lit(1), F.lit(n)), zero, step)["out"].alias("_out"))
-    rows = folded.select("_pair", F.inline("_out")).where(F.col("v").isNotNull())
+    changes = per_pair.select("_pair", F.aggregate("_items", zero, step)["out"].alias("_out"))
+    changes = changes.select("_pair", F.posexplode("_out").alias("_k", "_c"), F.size("_out").alias("_m"), "_out")
+    until = F.when(F.col("_k") + 1 < F.col("_m"), F.element_at("_out", F.col("_k") + 2)["i"] - 1).otherwise(F.lit(n))
+    rows = changes.where(F.col("_c.v").isNotNull()).select(
+        "_pair", F.col("_c.v").alias("v"), F.explode(F.sequence(F.col("_c.i"), until)).alias("i")
+    )
     day = F.date_format(F.date_add(start, F.col("i") - 1), "yyyyMMdd")
     return rows.select(
         F.col("_pair.searchterm").alias("searchterm"),
@@ -225,7 +235,12 @@ def fold_snapshots(
     daily = scan_table(spark, wh.counts, COUNTS).where(F.col("datekey").isin(days))
     snapshots = fold_range(seed, daily, first, last, cap, remain_mode)
     keys = [snapshot_of(d) for d in days]
-    present = sorted(r[0] for r in snapshots.select("datekey").distinct().collect())
+    # A snapshot has rows once the seed has a pair with shows or any day up to it has counts
+    # (daily shows are never null, and a pair with shows never drops out).
+    seed_has_shows = seed.where(F.col("numshow").isNotNull()).limit(1).count() > 0
+    counted = [r[0] for r in daily.groupBy("datekey").agg(F.count(F.lit(1))).collect()]
+    earliest = min(counted) if counted else None
+    present = [snapshot_of(d) for d in days if seed_has_shows or (earliest is not None and d >= earliest)]
     overwrite_partitions(spark, snapshots, wh.counts, COUNTS, keys, present)
     return scan_partition(spark, wh.counts, COUNTS, snapshot_of(last))
 
