@@ -45,6 +45,11 @@ def newest_first() -> list[Column]:
     return [F.col(f"{SEARCH}.ts").desc(), F.col(f"{SEARCH}.query").asc_nulls_first()]
 
 
+def oldest_first() -> list[Column]:
+    """The exact reverse of newest_first (search keys are unique within a session)."""
+    return [F.col(f"{SEARCH}.ts").asc(), F.col(f"{SEARCH}.query").desc_nulls_last()]
+
+
 def search_positions(searches: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Number each session's searches and assign chains.
 
@@ -55,6 +60,9 @@ def search_positions(searches: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     unbounded, current = Window.unboundedPreceding, Window.currentRow
     following = Window.unboundedFollowing
     in_bucket = Window.partitionBy(SESSION, "_bucket").orderBy(*newest_first())
+    # "Nearest click after me" is a running minimum over the reversed order: a growing
+    # frame, which Spark evaluates incrementally, unlike a frame that shrinks to the end.
+    in_bucket_reversed = Window.partitionBy(SESSION, "_bucket").orderBy(*oldest_first())
     whole_bucket = in_bucket.rowsBetween(unbounded, following)
     local = searches.withColumn("_bucket", time_bucket(F.col(f"{SEARCH}.ts"), bucket_seconds))
     local = local.withColumn("_lr", F.row_number().over(in_bucket).cast("bigint"))
@@ -63,7 +71,7 @@ def search_positions(searches: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     local = local.select(
         "*",
         F.max(clicked_lr).over(in_bucket.rowsBetween(unbounded, current)).alias("_click_before"),
-        F.min(clicked_lr).over(in_bucket.rowsBetween(1, following)).alias("_click_after"),
+        F.min(clicked_lr).over(in_bucket_reversed.rowsBetween(unbounded, -1)).alias("_click_after"),
         F.count(F.lit(1)).over(whole_bucket).alias("_count"),
         F.min(clicked_lr).over(whole_bucket).alias("_first_click"),
         F.max(clicked_lr).over(whole_bucket).alias("_last_click"),
@@ -71,6 +79,7 @@ def search_positions(searches: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
 
     buckets = local.where(F.col("_lr") == 1).select(SESSION, "_bucket", "_count", "_first_click", "_last_click")
     across = Window.partitionBy(SESSION).orderBy(F.col("_bucket").desc())
+    across_reversed = Window.partitionBy(SESSION).orderBy(F.col("_bucket").asc())
     buckets = buckets.withColumn(
         "_offset", F.coalesce(F.sum("_count").over(across.rowsBetween(unbounded, -1)), F.lit(0)).cast("bigint")
     )
@@ -79,7 +88,8 @@ def search_positions(searches: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
         "_bucket",
         "_offset",
         F.max(F.col("_offset") + F.col("_last_click")).over(across.rowsBetween(unbounded, -1)).alias("_prev_click"),
-        F.min(F.col("_offset") + F.col("_first_click")).over(across.rowsBetween(1, following)).alias("_next_click"),
+        F.min(F.col("_offset") + F.col("_first_click")).over(across_reversed.rowsBetween(unbounded, -1))
+        .alias("_next_click"),
         F.sum("_count").over(across.rowsBetween(unbounded, following)).alias("n_searches"),
     )
 
