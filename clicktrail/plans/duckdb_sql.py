@@ -548,6 +548,11 @@ UNION ALL
 SELECT s.key, s.field, s.value FROM ctr_store s
 WHERE NOT EXISTS (SELECT 1 FROM entries e WHERE e.key = s.key AND e.field = s.field)"""
 
+SNAPSHOT_HISTORY_SQL = _folded("search_impressions", _FIRST, _LAST) + """
+SELECT d.datekey AS day, f.searchterm, f.gameid, f.numshow, f.numclick, f.numclick / f.numshow AS ctr
+FROM folded f JOIN days d ON f.i = d.i
+WHERE f.numshow IS NOT NULL"""
+
 ORACLES = {
     "normalize_impressions": NORMALIZE_IMPRESSIONS_SQL,
     "quarantine_bad_impressions": QUARANTINED_ROWS_SQL,
@@ -611,4 +616,5 @@ ORACLES = {
     "stream_hourly_raw_ctr": HOURLY_RAW_CTR_SQL,
     "stream_publish_updates": LAST_PUBLISHED_STORE_SQL,
     "stream_late_corrections": BACKFILLED_SNAPSHOT_SQL,
+    "ctr_snapshot_history": SNAPSHOT_HISTORY_SQL,
 }

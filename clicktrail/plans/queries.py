@@ -416,3 +416,20 @@ def click_predictor(spark: SparkSession, folder: str, history_last: str = HISTOR
     pairs = later.groupBy("searchterm", "gameid").agg(
         F.count(F.lit(1)).alias("shows"), F.sum("label").cast("bigint").alias("clicks"))
     return PR.click_probability(model, history, pairs)
+
+
+def ctr_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The capped rate of every pair after each day of the range, to see how the cap decays history.
+
+    One row per (day, term, game) present in that day's snapshot: the running
+    shows and clicks and their rate.
+    """
+    wh = _seeded_warehouse(spark, "history")
+    _seed(spark, folder, wh)
+    J.cumulative_ctr_range(spark, _impressions(spark, folder), FIRST_DAY, LAST_DAY, wh)
+    keys = [snapshot_of(d) for d in J.day_range(FIRST_DAY, LAST_DAY)]
+    snapshots = P.scan_table(spark, wh.counts, COUNTS).where(F.col("datekey").isin(keys))
+    return snapshots.select(
+        F.substring("datekey", 5, 8).alias("day"), "searchterm", "gameid", "numshow", "numclick",
+        (F.col("numclick") / F.col("numshow")).alias("ctr"),
+    )

@@ -165,3 +165,14 @@ def test_laws(spark, sf001):
     assert bad.count() == 0
     keys = ["datekey", "udid", "sessionid", "searchterm", "querytimestamp", "gameid"]
     assert out.count() == out.select(*keys).distinct().count()
+
+
+def test_hot_session_in_one_bucket(spark):
+    # Made-up bot session: 3000 searches within one minute, a click every 100th search.
+    rows = []
+    for i in range(3000):
+        rows.append(("bot", "0", f"t{i % 13}", str(1_700_000_000_000 + i * 10), i % 7, int(i % 100 == 0), 0, "20240101"))
+    normalized = normalize_impressions(spark.createDataFrame(rows, IMPRESSIONS))
+    expected = sorted(model.attribute(_model_rows(normalized)), key=repr)
+    got = sorted((tuple(r) for r in attribute_results(normalized, materialize=True).collect()), key=repr)
+    assert got == expected
