@@ -16,8 +16,15 @@ PARTITION_COLUMN = "datekey"
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def _catalog_utils():
+    from pyspark import SparkContext
+
+    return SparkContext._active_spark_context._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+
+
 def partition_path(table_root: str, key: str) -> str:
-    return f"{table_root.rstrip('/')}/{PARTITION_COLUMN}={key}"
+    """Folder of partition `key`, escaped the way Spark's partitioned writes escape values."""
+    return f"{table_root.rstrip('/')}/{PARTITION_COLUMN}={_catalog_utils().escapePathName(key)}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,7 +53,7 @@ def list_partitions(spark: SparkSession, table_root: str, complete_only: bool =
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            key = name[len(prefix):]
+            key = _catalog_utils().unescapePathName(name[len(prefix):])
             if not complete_only or is_complete(spark, table_root, key):
                 keys.append(key)
     return sorted(keys)

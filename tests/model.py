@@ -1,8 +1,9 @@
 """A plain step-by-step model of attribution, for checking the Spark plan.
 
-It walks each session from newest to oldest search with shared result objects,
-the way the original object-based job did, so it shares no logic with the
-relational implementation.
+It walks each session from newest to oldest search, letting every unclicked
+search take over the result objects of the next newer one, so a shared object
+carries a later click and its two shows to every search it reaches.  It shares
+no logic with the relational implementation.
 """
 
 from collections import defaultdict

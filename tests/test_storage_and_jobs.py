@@ -111,3 +111,13 @@ def test_export_round_trip(spark):
         export_serving(spark.createDataFrame(rows, SERVING), folder)
         assert _rows(read_serving(spark, folder)) == sorted(rows, key=repr)
     assert any(f.endswith(".gz") for f in os.listdir(folder))
+
+
+def test_partition_keys_with_path_characters(spark):
+    root = tempfile.mkdtemp(prefix="keys-")
+    rows = spark.createDataFrame([("t", 1, 1.0, 1.0, 0.0, "x")], COUNTS)
+    odd_key = "a/b=c d%"
+    P.overwrite_partition(rows, root, COUNTS, odd_key)
+    assert P.scan_partition(spark, root, COUNTS, odd_key).count() == 1
+    assert P.list_partitions(spark, root) == [odd_key]
+    assert P.is_complete(spark, root, odd_key)
