@@ -344,3 +344,34 @@ def date_keys(raw: DataFrame) -> DataFrame:
     prev = previous_day(F.col("datekey"))
     return days.select("datekey", prev.alias("prev_datekey"), snapshot_key(F.col("datekey")).alias("snapshot_key"),
                        snapshot_key(prev).alias("prev_snapshot_key"))
+
+
+REFORMULATION_TYPES = ("same", "variant", "refinement", "unrelated", "missing")
+
+
+def reformulation_types(attr: Attribution) -> DataFrame:
+    """How each rewording inside a chain relates the two terms, and how often it led to a click.
+
+    A link is 'same' when the terms are equal, 'variant' when they are equal
+    after folding (NFKC, lower case, trim), 'refinement' when one folded term
+    starts with the other, 'unrelated' otherwise and 'missing' when a term is
+    null.  Credit passed along unrelated links is attribution that no likeness
+    of terms supports.  Terms are folded once per distinct term.
+    """
+    links = reformulation_links(attr)
+    terms = links.select(F.col("from_query").alias("_t")).union(links.select(F.col("to_query").alias("_t"))) \
+        .where(F.col("_t").isNotNull()).distinct().select("_t", folded_term(F.col("_t")).alias("_fold"))
+    from_fold = terms.select(F.col("_t").alias("from_query"), F.col("_fold").alias("_from"))
+    to_fold = terms.select(F.col("_t").alias("to_query"), F.col("_fold").alias("_to"))
+    folded = links.join(from_fold, "from_query", "left").join(to_fold, "to_query", "left")
+    kind = (
+        F.when(F.col("from_query").isNull() | F.col("to_query").isNull(), "missing")
+        .when(F.col("from_query") == F.col("to_query"), "same")
+        .when(F.col("_from") == F.col("_to"), "variant")
+        .when(F.col("_from").startswith(F.col("_to")) | F.col("_to").startswith(F.col("_from")), "refinement")
+        .otherwise("unrelated")
+    )
+    return folded.groupBy(kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("links"),
+        _count_if(F.col("head_clicked")).alias("led_to_click"),
+    ).select("kind", "links", "led_to_click", (F.col("led_to_click") / F.col("links")).alias("click_share"))

@@ -433,3 +433,7 @@ def ctr_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
         F.substring("datekey", 5, 8).alias("day"), "searchterm", "gameid", "numshow", "numclick",
         (F.col("numclick") / F.col("numshow")).alias("ctr"),
     )
+
+
+def reformulation_types(spark: SparkSession, folder: str) -> DataFrame:
+    return R.reformulation_types(_attribution(spark, folder))

@@ -78,3 +78,30 @@ def test_click_model_beats_game_rate_on_held_out_days(spark, sf001):
     game_auc = PR.held_out_auc(model, history, test, column="game_logit")
     assert model_auc > 0.6
     assert model_auc >= game_auc - 0.005
+
+
+def test_reformulation_types_match_python(spark, sf001):
+    from clicktrail.operators.reports import reformulation_links, reformulation_types
+
+    attr = Attribution.of(normalize_impressions(read_table(spark, sf001, "search_impressions")), materialize=True)
+
+    def fold(t):
+        return unicodedata.normalize("NFKC", t).lower().strip()
+
+    expected = defaultdict(lambda: [0, 0])
+    for r in reformulation_links(attr).collect():
+        a, b = r.from_query, r.to_query
+        if a is None or b is None:
+            kind = "missing"
+        elif a == b:
+            kind = "same"
+        elif fold(a) == fold(b):
+            kind = "variant"
+        elif fold(a).startswith(fold(b)) or fold(b).startswith(fold(a)):
+            kind = "refinement"
+        else:
+            kind = "unrelated"
+        expected[kind][0] += 1
+        expected[kind][1] += int(r.head_clicked)
+    got = {r.kind: [r.links, r.led_to_click] for r in reformulation_types(attr).collect()}
+    assert got == dict(expected)
