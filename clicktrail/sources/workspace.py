@@ -16,6 +16,8 @@ def shared_root(spark: SparkSession) -> str:
     base = sc.getCheckpointDir()
     if base is None:
         base = spark.conf.get("spark.checkpoint.dir", None)
+        if base is not None:
+            sc.setCheckpointDir(base)
     if base is None:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
