@@ -121,3 +121,15 @@ def test_partition_keys_with_path_characters(spark):
     assert P.scan_partition(spark, root, COUNTS, odd_key).count() == 1
     assert P.list_partitions(spark, root) == [odd_key]
     assert P.is_complete(spark, root, odd_key)
+
+
+def test_publish_flushes_bounded_batches(spark):
+    store = FileStore(spark, tempfile.mkdtemp(prefix="store-"))
+    entries = spark.createDataFrame([("k", str(i), "0.5") for i in range(7)], SERVING).coalesce(1)
+    factory = store.next_client_factory()
+    publish_entries(entries, factory, batch_size=3)
+    batch_dir = factory.log_dir.removeprefix("file:")
+    files = [f for f in os.listdir(batch_dir) if f.endswith(".json")]
+    assert len(files) == 3
+    sizes = sorted(sum(1 for _ in open(os.path.join(batch_dir, f), encoding="utf-8")) for f in files)
+    assert sizes == [1, 3, 3]
