@@ -110,3 +110,23 @@ def test_normalized_flags_and_times(spark):
     assert sorted(out) == [1, 2, 3, 4, 5, 7]
     assert {k: v[0] for k, v in out.items() if k <= 5} == {1: 0, 2: 1, 3: 1, 4: 1, 5: 0}
     assert all(v[1] == 0 for v in out.values())
+
+
+def test_rate_text_is_shortest_round_trip(spark):
+    import numpy as np
+
+    # Made-up click and show counts across the range the store sees.
+    rnd = random.Random(1)
+    rows = []
+    for _ in range(5000):
+        s = rnd.randint(1, 10000)
+        rows.append(("t", len(rows), float(s), float(rnd.randint(1, s)), 0.0))
+    out = serving_entries(_counts(spark, rows, "sum_1")).collect()
+    assert len(out) == len(rows)
+    for r in out:
+        shows, clicks = rows[int(r.field)][2], rows[int(r.field)][3]
+        v = np.float32(clicks / shows)
+        assert np.float32(float(r.value)) == v
+        shortest = np.format_float_scientific(v, unique=True, trim="-").split("e")[0]
+        digits = r.value.split("E")[0].replace(".", "").lstrip("0").rstrip("0") or "0"
+        assert len(digits) <= len(shortest.replace(".", "").lstrip("0").rstrip("0") or "0")
