@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import pieces
+from clicktrail.llm import pieces, sharding, simhash
 from clicktrail.sources.tables import table_path
 
 
@@ -34,3 +34,38 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose SimHash over three-word shingles differs in at most three bits.
+
+    Returns doc_id, the fingerprint as 16 hex digits and the group's smallest doc_id.
+    """
+    groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
+    return groups.select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut all documents, in the order of their ids, into 24 shards of nearly equal bytes.
+
+    A document weighs its text's UTF-8 bytes plus 8.  Returns doc_id, size, the text's
+    CRC-32, the law the cut follows, the shard, and the row's place in it.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    weighed = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+    )
+    cut = sharding.contiguous_shards(weighed, ["doc_id", "text_crc32", "size"], "size", shards=24)
+    return cut.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
