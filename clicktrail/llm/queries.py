@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import pieces, sharding, simhash
+from clicktrail.llm import pieces, sharding, simhash, vectors
 from clicktrail.sources.tables import table_path
 
 
@@ -69,3 +69,8 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.95 or more and keep one of each linked group."""
+    return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"), min_cosine=0.95)
