@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import pieces, sharding, simhash, vectors
+from clicktrail.llm import pieces, repeats, sharding, simhash, vectors
 from clicktrail.sources.tables import table_path
 
 
@@ -74,3 +74,11 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.95 or more and keep one of each linked group."""
     return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"), min_cosine=0.95)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove words in runs of 50 that a document with a smaller id has too.
+
+    Returns doc_id, the number of words and of removed words, and the kept words' SHA-256.
+    """
+    return repeats.remove_repeats(_table(spark, folder, "documents"), span=50)
