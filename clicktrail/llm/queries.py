@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import pieces, repeats, sharding, simhash, vectors
+from clicktrail.llm import languages, pieces, repeats, sharding, simhash, vectors
 from clicktrail.sources.tables import table_path
 
 
@@ -82,3 +82,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     Returns doc_id, the number of words and of removed words, and the kept words' SHA-256.
     """
     return repeats.remove_repeats(_table(spark, folder, "documents"), span=50)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, learned from four fifths of the documents.
+
+    Returns doc_id, held_out (true for the fifth that teaches nothing), lang_pred and score.
+    """
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = languages.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), languages.predict_language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
