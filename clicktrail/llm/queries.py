@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import languages, pieces, repeats, sharding, simhash, vectors
+from clicktrail.llm import languages, pieces, quality, repeats, sharding, simhash, vectors
 from clicktrail.sources.tables import table_path
 
 
@@ -94,3 +94,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.train(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), languages.predict_language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by fixed rules and against the documents of its language and source."""
+    judged = quality.judge_quality(_table(spark, folder, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )

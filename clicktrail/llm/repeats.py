@@ -29,11 +29,11 @@ ANCHOR_WORDS = 12
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def _word_hashes(words: list[bytes]) -> np.ndarray:
+def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
-def run_hashes(values: np.ndarray, length: int, base: int) -> np.ndarray:
+def run_hashes(values: np.ndarray, length: int, base: int = _BASES[0]) -> np.ndarray:
     """A polynomial hash of every `length` consecutive values, built by doubling."""
     count = len(values) - length + 1
     if count <= 0:
@@ -68,7 +68,7 @@ def stretches(words: list[bytes], span: int) -> tuple[np.ndarray, np.ndarray]:
     if len(words) < span:
         return np.empty(0, np.int64), np.empty(0, np.int32)
     with np.errstate(over="ignore"):
-        short = run_hashes(_word_hashes(words), anchor_words, _BASES[0])
+        short = run_hashes(word_hashes(words), anchor_words)
         short = (short ^ (short >> np.uint64(31))) * np.uint64(_BASES[1])
     least = _smallest(short, span - anchor_words + 1)
     starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
@@ -111,7 +111,7 @@ def _edges(span: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, firsts, lasts in zip(*(batch[c] for c in ("doc_id", "text", "firsts", "lasts"))):
-                values = _word_hashes(text.as_py().encode().split())
+                values = word_hashes(text.as_py().encode().split())
                 lasts = np.minimum(lasts.values.to_numpy(), len(values) - span)
                 at = np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts.values.to_numpy(), lasts)])
                 with np.errstate(over="ignore"):
