@@ -88,7 +88,7 @@ def text_statistics(text: Column) -> Column:
 
 def _core_widening(size: int) -> float:
     """By how much the core's variances fall short, for normally spread measures."""
-    lengths = np.linspace(0, 40 * size, 400_001)[1:]
+    lengths = (np.arange(400_000) + 0.5) * size / 10_000
     density = lengths ** (size / 2 - 1) * np.exp(-lengths / 2)
     core = np.cumsum(density) <= CORE * density.sum()
     return float(size / np.average(lengths[core], weights=density[core]))

@@ -2,10 +2,10 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import languages, pieces, quality, repeats, sharding, simhash, vectors
+from clicktrail.llm import languages, pieces, quality, repeats, secret_scan, sharding, simhash, vectors
 from clicktrail.sources.tables import table_path
 
 
@@ -102,3 +102,27 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in every document, by fixed patterns and by a tagger trained on their matches.
+
+    Returns doc_id, the number of matches of each pattern, a SHA-256 of the matches as
+    kind:start:end joined by commas, and all spans in the same form.
+    """
+    docs = _table(spark, folder, "documents")
+    tagger = secret_scan.train_tagger(docs)
+    found = docs.select("doc_id", secret_scan.find_secrets(F.col("text"), tagger).alias("spans"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(of_kind, secret_scan.PATTERNS),
+        F.sha2(listed(F.filter("spans", lambda s: s.kind != secret_scan.TAGGED)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -68,5 +68,5 @@ def test_verdicts_over_odd_rows(spark):
 
 
 def test_core_widening_of_a_line_is_known():
-    # The middle three quarters of a standard normal variable have a variance of 0.3655.
-    assert abs(quality._core_widening(1) - 1 / 0.3655) < 0.02
+    # The middle three quarters of a standard normal variable have a variance of 0.3684.
+    assert abs(quality._core_widening(1) - 1 / 0.3684) < 0.02
