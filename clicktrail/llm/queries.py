@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import languages, pieces, quality, repeats, secret_scan, sharding, simhash, vectors
+from clicktrail.llm import languages, mixing, pieces, quality, repeats, secret_scan, sharding, simhash, vectors
 from clicktrail.sources.tables import table_path
 
 
@@ -126,3 +126,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s.kind != secret_scan.TAGGED)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its place in a mix of all sources at tempered weights.
+
+    Returns doc_id, source, the document's block within its source, the block's slot in
+    the mix, and the document's place in the whole order.
+    """
+    return mixing.mix_sources(_table(spark, folder, "documents").select("doc_id", "source"))
