@@ -17,6 +17,8 @@ MILLIS_THRESHOLD = 100_000_000_000
 # Offset of the business time zone, UTC+8, in milliseconds.
 ZONE_OFFSET_MS = 8 * 3600 * 1000
 DAY_MS = 86_400_000
+# Days since 1970-01-01 of the first day of year 1 and the last of year 9999.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 HOUR_MS = 3_600_000
 
 
@@ -47,8 +49,10 @@ def local_epoch_day(ts: Column) -> Column:
 
 
 def local_day_key(ts: Column) -> Column:
-    """The UTC+8 calendar day of the search time as yyyyMMdd."""
-    return F.date_format(F.date_from_unix_date(local_epoch_day(ts).try_cast("int")), "yyyyMMdd")
+    """The UTC+8 calendar day of the search time as yyyyMMdd; null outside the years 1 to 9999."""
+    day = local_epoch_day(ts)
+    within = F.when(day.between(FIRST_DAY, LAST_DAY), day).cast("int")
+    return F.date_format(F.date_from_unix_date(within), "yyyyMMdd")
 
 
 def local_hour(ts: Column) -> Column:

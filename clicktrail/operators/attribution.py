@@ -120,7 +120,7 @@ class Attribution:
         """
         rows = keyed(normalized)
         deduped = dedupe_keyed(rows)
-        searches = search_table(rows)
+        searches = search_table(deduped)
         positions = search_positions(searches, bucket_seconds)
         copies = chain_copies(deduped, positions)
         if materialize:

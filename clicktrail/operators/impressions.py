@@ -6,7 +6,7 @@ rows, `quarantine_bad_impressions` sets aside the ones attribution cannot use,
 one row per search with its clicked flag.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.timestamps import is_valid_timestamp, parse_timestamp
@@ -68,17 +68,15 @@ def dedupe_keyed(rows: DataFrame) -> DataFrame:
     )
 
 
-def search_table(rows: DataFrame) -> DataFrame:
-    """One row per search: clicked when any of its raw rows has a click."""
-    return rows.groupBy(SESSION, SEARCH).agg((F.max("click") == 1).alias("clicked"))
+def search_table(deduped: DataFrame) -> DataFrame:
+    """One row per search: clicked when a kept row is, since kept rows have the strongest click."""
+    return deduped.groupBy(SESSION, SEARCH).agg((F.max("click") == 1).alias("clicked"))
 
 
 def dedupe_impressions(normalized: DataFrame) -> DataFrame:
     """Flat form of the de-duplicated rows, with the search's any_click flag."""
-    rows = keyed(normalized)
-    deduped = dedupe_keyed(rows)
-    searches = search_table(rows)
-    return deduped.join(searches, [SESSION, SEARCH]).select(
+    search = Window.partitionBy(SESSION, SEARCH)
+    return dedupe_keyed(keyed(normalized)).withColumn("any_click", F.max("click").over(search)).select(
         F.col(f"{SESSION}.datekey").alias("datekey"),
         F.col(f"{SESSION}.udid").alias("udid"),
         F.col(f"{SESSION}.sessionid").alias("sessionid"),
@@ -87,5 +85,5 @@ def dedupe_impressions(normalized: DataFrame) -> DataFrame:
         "gameid",
         "click",
         "remain",
-        F.col("clicked").cast("int").alias("any_click"),
+        "any_click",
     )

@@ -151,12 +151,15 @@ def device_daily_activity(attr: Attribution) -> DataFrame:
 def hourly_search_volume(attr: Attribution) -> DataFrame:
     """Searches, kept results and clicks per UTC+8 (day, hour) of search time."""
     ts = F.col(f"{SEARCH}.ts")
-    slot = [local_day_key(ts).alias("day"), local_hour(ts).alias("hour")]
+    day = local_day_key(ts)
+    slot = [day.alias("day"), F.when(day.isNotNull(), local_hour(ts)).alias("hour")]
     searches = attr.searches.groupBy(*slot).agg(F.count(F.lit(1)).alias("searches"))
     results = attr.deduped.groupBy(*slot).agg(
         F.count(F.lit(1)).alias("results"), F.sum("click").cast("bigint").alias("clicks")
     )
-    return searches.join(results, ["day", "hour"]).select("day", "hour", "searches", "results", "clicks")
+    # Times beyond the calendar share a slot of nulls, which a struct key matches.
+    slotted = [t.select(F.struct("day", "hour").alias("slot"), "*").drop("day", "hour") for t in (searches, results)]
+    return slotted[0].join(slotted[1], "slot").select("slot.*", "searches", "results", "clicks")
 
 
 def reformulation_links(attr: Attribution) -> DataFrame:

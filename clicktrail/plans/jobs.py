@@ -31,6 +31,7 @@ from clicktrail.sources.partitions import (
     empty,
     is_complete,
     list_partitions,
+    mark_outdated,
     overwrite_partitions,
     scan_partition,
     scan_table,
@@ -39,7 +40,7 @@ from clicktrail.sources.partitions import (
 
 
 class MissingSnapshotError(RuntimeError):
-    """The previous day's snapshot is missing while an older one exists."""
+    """The previous day's snapshot is missing or unfinished while history exists."""
 
 
 @dataclass(frozen=True)
@@ -125,18 +126,35 @@ def daily_ctr_job(
 def previous_snapshot(spark: SparkSession, day: str, wh: Warehouse) -> DataFrame:
     """The complete snapshot of the day before `day`, or no rows on a first run.
 
-    Raises MissingSnapshotError when it is missing but an older one exists,
-    since starting history from zero would silently drop it.
+    Raises MissingSnapshotError when it is missing or unfinished but it or an older
+    one was begun, since starting history from zero would silently drop it.
     """
     prev = snapshot_of(shift_day(day, -1))
     if is_complete(spark, wh.counts, prev):
         return scan_partition(spark, wh.counts, COUNTS, prev)
-    older = [k for k in list_partitions(spark, wh.counts) if k.startswith("sum_") and k < prev]
-    if older:
-        raise MissingSnapshotError(f"snapshot {prev} is missing but {older[-1]} exists")
+    begun = [k for k in _snapshots(spark, wh) if k <= prev]
+    if begun:
+        raise MissingSnapshotError(f"snapshot {prev} is not complete but {begun[-1]} exists")
     return empty(spark, COUNTS)
 
 
+def _snapshots(spark: SparkSession, wh: Warehouse) -> list[str]:
+    """Keys of all stored snapshots, unfinished ones too."""
+    return [k for k in list_partitions(spark, wh.counts, complete_only=False) if k.startswith("sum_")]
+
+
+def begin_snapshots(spark: SparkSession, first: str, wh: Warehouse) -> None:
+    """Prepare to redo day `first`: check its history, and outdate the snapshots built on it.
+
+    Until they are written again, a restart can't take an earlier run's snapshots of
+    these days for its own.
+    """
+    previous_snapshot(spark, first, wh)
+    for key in _snapshots(spark, wh):
+        if key >= snapshot_of(first):
+            mark_outdated(spark, wh.counts, key)
+
+
 def _null_sum(a: Column, b: Column) -> Column:
     """a + b skipping nulls; null only when both are null (SQL sum of two values)."""
     return F.when(a.isNull() & b.isNull(), F.lit(None).cast("double")).otherwise(
@@ -255,16 +273,15 @@ def cumulative_ctr_job(
     options: DailyOptions = DailyOptions(),
 ) -> DataFrame:
     """Run the daily job for `day`, then fold its stored counts into the running totals."""
+    begin_snapshots(spark, day, wh)
     run_days(spark, impressions, [day], wh, options)
     return fold_snapshots(spark, day, day, wh, cap, remain_mode)
 
 
 def resume_point(spark: SparkSession, days: list[str], wh: Warehouse) -> int:
-    """Index of the first day after the newest complete snapshot within `days`."""
-    for i in range(len(days) - 1, -1, -1):
-        if is_complete(spark, wh.counts, snapshot_of(days[i])):
-            return i + 1
-    return 0
+    """Index of the first day of `days` without a complete snapshot."""
+    done = (is_complete(spark, wh.counts, snapshot_of(day)) for day in days)
+    return next((i for i, complete in enumerate(done) if not complete), len(days))
 
 
 def cumulative_ctr_range(
@@ -282,7 +299,7 @@ def cumulative_ctr_range(
     """Fold every day from `first` to `last` in date order; return the last snapshot.
 
     Equal to running cumulative_ctr_job for each day in turn.  With `resume`,
-    days up to the newest complete snapshot in the range are skipped, so a
+    the days whose snapshots are complete are skipped, so a
     stopped run continues where it stopped and partly written partitions of
     later days are written again.  `max_days` stops after that many days.
     """
@@ -290,6 +307,7 @@ def cumulative_ctr_range(
     start = resume_point(spark, days, wh) if resume else 0
     todo = days[start:] if max_days is None else days[start:start + max_days]
     if todo:
+        begin_snapshots(spark, todo[0], wh)
         run_days(spark, impressions, todo, wh, options)
         fold_snapshots(spark, todo[0], todo[-1], wh, cap, remain_mode)
     return scan_partition(spark, wh.counts, COUNTS, snapshot_of(last))
@@ -320,6 +338,7 @@ def backfill_late_deliveries(
     """
     redo = late_days(late, first, last)
     if redo:
+        begin_snapshots(spark, redo[0], wh)
         run_days(spark, impressions.unionByName(late), redo, wh)
         fold_snapshots(spark, redo[0], last, wh, cap, remain_mode)
     return scan_partition(spark, wh.counts, COUNTS, snapshot_of(last))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.datekeys import snapshot_of
+from clicktrail.functions.rates import click_through_rate as rate
+from clicktrail.functions.timestamps import is_valid_timestamp
 from clicktrail.operators import counts as C
 from clicktrail.operators import reports as R
 from clicktrail.operators import predictor as PR
@@ -50,9 +52,15 @@ def _impressions(spark, folder):
 
 
 def _attribution(spark, folder) -> Attribution:
+    """Attribution for queries that read its results, with the shared stages stored."""
     return Attribution.of(typed_rows(_impressions(spark, folder)), materialize=True)
 
 
+def _stages(spark, folder) -> Attribution:
+    """Attribution's stages for queries that need kept rows, searches or positions alone."""
+    return Attribution.of(typed_rows(_impressions(spark, folder)))
+
+
 def _snapshot(spark, folder, key):
     return read_table(spark, folder, "ctr_counts").where(F.col("datekey") == key)
 
@@ -72,10 +80,12 @@ def normalize_impressions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_impressions(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows with an invalid time, stored to a quarantine table and read back."""
+    """Rows with an invalid time, stored apart from the valid ones and read back."""
     root = new_work_dir(spark, "quarantine")
-    rejected_rows(_impressions(spark, folder)).write.mode("overwrite").parquet(root)
-    return spark.read.schema(QUARANTINE).parquet(root)
+    impressions = _impressions(spark, folder)
+    impressions.where(is_valid_timestamp(F.col("timestamp"))).write.parquet(f"{root}/valid")
+    rejected_rows(impressions).write.parquet(f"{root}/rejected")
+    return spark.read.schema(QUARANTINE).parquet(f"{root}/rejected")
 
 
 def dedupe_impressions(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,15 +93,15 @@ def dedupe_impressions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_searches(spark: SparkSession, folder: str) -> DataFrame:
-    return nest_searches(_attribution(spark, folder).deduped)
+    return nest_searches(_stages(spark, folder).deduped)
 
 
 def build_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return nest_sessions(_attribution(spark, folder).positions)
+    return nest_sessions(_stages(spark, folder).positions)
 
 
 def link_searches(spark: SparkSession, folder: str) -> DataFrame:
-    return flat_links(_attribution(spark, folder).positions)
+    return flat_links(_stages(spark, folder).positions)
 
 
 def attribute_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +125,7 @@ def attributed_ctr_by_pair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_ctr_by_pair(spark: SparkSession, folder: str) -> DataFrame:
-    return R.raw_ctr_by_pair(_attribution(spark, folder))
+    return R.raw_ctr_by_pair(_stages(spark, folder))
 
 
 def attribution_lift(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,19 +150,19 @@ def inherited_clicks_by_game(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return R.term_daily_stats(_attribution(spark, folder))
+    return R.term_daily_stats(_stages(spark, folder))
 
 
 def device_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return R.device_daily_activity(_attribution(spark, folder))
+    return R.device_daily_activity(_stages(spark, folder))
 
 
 def hourly_search_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return R.hourly_search_volume(_attribution(spark, folder))
+    return R.hourly_search_volume(_stages(spark, folder))
 
 
 def reformulation_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return R.reformulation_pairs(_attribution(spark, folder))
+    return R.reformulation_pairs(_stages(spark, folder))
 
 
 def chain_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +170,7 @@ def chain_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failed_search_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return R.failed_search_terms(_attribution(spark, folder))
+    return R.failed_search_terms(_stages(spark, folder))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,11 +218,11 @@ def approx_devices_per_term(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return S.approx_session_length_quantiles(_attribution(spark, folder))
+    return S.approx_session_length_quantiles(_stages(spark, folder))
 
 
 def heavy_hitter_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return S.heavy_hitter_terms(_attribution(spark, folder))
+    return S.heavy_hitter_terms(_stages(spark, folder))
 
 
 def sample_sessions(spark: SparkSession, folder: str, rate: float = 0.01, seed: int = 42) -> DataFrame:
@@ -351,7 +361,7 @@ def export_serving_files(spark: SparkSession, folder: str, snapshot: str = SEED_
 # --- streams ----------------------------------------------------------------------------
 
 def _stream(spark, folder, name="search_impressions"):
-    return impression_stream(spark, folder, f"{name}.parquet")
+    return impression_stream(spark, table_path(folder, name))
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,14 +385,17 @@ def stream_hourly_raw_ctr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_publish_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold the log's days, then publish each snapshot to the store as it lands."""
+    """Fold the log's days one after the other and publish each snapshot once it is stored."""
     wh = _seeded_warehouse(spark, "stream-publish")
     _seed(spark, folder, wh)
     store = FileStore(spark, wh.store)
     store.load(read_table(spark, folder, "ctr_store"))
-    J.cumulative_ctr_range(spark, _impressions(spark, folder), FIRST_DAY, LAST_DAY, wh)
-    return SJ.stream_publish_snapshots(spark, wh, store, f"{wh.root}/publish-checkpoint",
-                                       first=FIRST_DAY, last=LAST_DAY)
+    days = J.day_range(FIRST_DAY, LAST_DAY)
+    J.run_days(spark, _impressions(spark, folder), days, wh)
+    for day in days:
+        J.fold_snapshots(spark, day, day, wh)
+        SJ.stream_publish_snapshots(spark, wh, store, f"{wh.root}/publish-checkpoint", FIRST_DAY, LAST_DAY)
+    return store.read()
 
 
 def stream_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,7 +444,7 @@ def ctr_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     snapshots = P.scan_table(spark, wh.counts, COUNTS).where(F.col("datekey").isin(keys))
     return snapshots.select(
         F.substring("datekey", 5, 8).alias("day"), "searchterm", "gameid", "numshow", "numclick",
-        (F.col("numclick") / F.col("numshow")).alias("ctr"),
+        rate(F.col("numclick"), F.col("numshow")).alias("ctr"),
     )
 
 

@@ -4,8 +4,8 @@ A table is a folder with one sub-folder per partition, `datekey=KEY`.  A
 partition is replaced by overwriting its folder alone, which keeps every other
 partition, does not duplicate on rerun and leaves the partition empty when the
 new rows are empty.  A partition counts as complete once its write has
-committed and written the `_SUCCESS` marker; readers of running totals check
-the marker before trusting a snapshot.
+committed and written an empty `_SUCCESS` marker; readers of running totals
+check the marker before trusting a snapshot.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +38,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def is_complete(spark: SparkSession, table_root: str, key: str) -> bool:
-    """True when partition `key` exists and its write finished."""
-    return path_exists(spark, f"{partition_path(table_root, key)}/{SUCCESS_MARKER}")
+    """True when partition `key` exists, its write finished and it isn't outdated."""
+    fs, marker = _fs(spark, f"{partition_path(table_root, key)}/{SUCCESS_MARKER}")
+    return bool(fs.exists(marker) and fs.getFileStatus(marker).getLen() == 0)
 
 
 def list_partitions(spark: SparkSession, table_root: str, complete_only: bool = True) -> list[str]:
@@ -125,6 +131,19 @@ def mark_complete(spark: SparkSession, table_root: str, key: str) -> None:
     fs.create(jpath, True).close()
 
 
+def mark_outdated(spark: SparkSession, table_root: str, key: str) -> None:
+    """Make a complete partition count as unfinished until it is written again.
+
+    A marker with contents says that the partition's rows no longer follow from the
+    tables they were made of.
+    """
+    if is_complete(spark, table_root, key):
+        fs, jpath = _fs(spark, f"{partition_path(table_root, key)}/{SUCCESS_MARKER}")
+        out = fs.create(jpath, True)
+        out.write(bytearray(b"outdated"))
+        out.close()
+
+
 def overwrite_partitions(
     spark: SparkSession,
     df: DataFrame,

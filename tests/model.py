@@ -1,77 +1,66 @@
-"""A plain step-by-step model of attribution, for checking the Spark plan.
+"""What attribution must give, stated for one search and game at a time.
 
-It walks each session from newest to oldest search, letting every unclicked
-search take over the result objects of the next newer one, so a shared object
-carries a later click and its two shows to every search it reaches.  It shares
-no logic with the relational implementation.
+For checking the Spark plans on small logs; it shares no code with them.
+Rows are (datekey, udid, sessionid, query, ts, gameid, click, remain).
 """
 
-from collections import defaultdict
+from itertools import groupby
 
 
-class _Result:
-    __slots__ = ("gameid", "show", "click", "remain")
+def kept_flags(rows):
+    """(click, remain) of each game of each search: the strongest click, then the strongest remain."""
+    found = {}
+    for *search, game, click, remain in rows:
+        flags = found.setdefault(tuple(search), {})
+        flags[game] = max(flags.get(game, (0, 0)), (click, remain))
+    return found
 
-    def __init__(self, gameid, click, remain):
-        self.gameid, self.show, self.click, self.remain = gameid, 1, click, remain
 
+def chains(kept):
+    """Lists of searches, newest first: a clicked or a session's newest search, then unclicked ones."""
 
-def _term_order(query):
-    return (0, "") if query is None else (1, query)
+    def newest_first(search):
+        *session, query, ts = search
+        return str(session), -ts, query is not None, query or ""
 
+    for _, session in groupby(sorted(kept, key=newest_first), key=lambda search: str(list(search[:3]))):
+        chain = []
+        for search in session:
+            if chain and any(click for click, _ in kept[search].values()):
+                yield chain
+                chain = []
+            chain.append(search)
+        yield chain
 
-def dedupe(rows):
-    """rows: iterables of (datekey, udid, sessionid, query, ts, gameid, click, remain)."""
-    kept = defaultdict(dict)
-    for datekey, udid, sessionid, query, ts, gameid, click, remain in rows:
-        search = (datekey, udid, sessionid, query, ts)
-        old = kept[search].get(gameid)
-        new = (click, remain)
-        kept[search][gameid] = new if old is None or new > old else old
-    return kept
+
+def credit(kept, chain, place, game):
+    """(numshow, numclick, numremain) of a game for the search at `place` of its chain, or None."""
+    shown = [i for i, search in enumerate(chain) if game in kept[search]]
+    if shown[0] == 0 and kept[chain[0]][game][0]:
+        return (min(len(shown), 2), *kept[chain[0]][game])
+    newer = [i for i in shown if i <= place]
+    return (1, *kept[chain[newer[-1]]][game]) if newer else None
 
 
 def attribute(rows):
-    kept = dedupe(rows)
-    sessions = defaultdict(list)
-    for search in kept:
-        sessions[search[:3]].append(search)
-    out = []
-    for key, searches in sessions.items():
-        searches.sort(key=lambda s: _term_order(s[3]))
-        searches.sort(key=lambda s: s[4], reverse=True)
-        games = [{g: _Result(g, c, r) for g, (c, r) in kept[s].items()} for s in searches]
-        clicked = [any(res.click for res in g.values()) for g in games]
-        for i in range(1, len(searches)):
-            if clicked[i]:
-                continue
-            for gid, res in games[i - 1].items():
-                if gid not in games[i]:
-                    games[i][gid] = res
-                elif res.click:
-                    res.show = 2
-                    games[i][gid] = res
-        for search, g in zip(searches, games):
-            datekey, udid, sessionid, query, ts = search
-            for res in g.values():
-                out.append((udid, sessionid, query, str(ts), res.gameid, res.show, res.click, res.remain, datekey))
-    return out
+    kept = kept_flags(rows)
+    found = []
+    for chain in chains(kept):
+        games = {game for search in chain for game in kept[search]}
+        for place, (datekey, udid, sessionid, query, ts) in enumerate(chain):
+            for game in games:
+                if counts := credit(kept, chain, place, game):
+                    found.append((udid, sessionid, query, str(ts), game, *counts, datekey))
+    return found
 
 
 def positions(rows):
-    """(datekey, udid, sessionid, query, ts) -> (pos, chain, clicked)."""
-    kept = dedupe(rows)
-    sessions = defaultdict(list)
-    for search in kept:
-        sessions[search[:3]].append(search)
-    out = {}
-    for searches in sessions.values():
-        searches.sort(key=lambda s: _term_order(s[3]))
-        searches.sort(key=lambda s: s[4], reverse=True)
-        chain = 1
-        for pos, s in enumerate(searches, start=1):
-            clicked = any(c for c, _ in kept[s].values())
-            if clicked:
-                chain = pos
-            out[s] = (pos, chain, clicked)
-    return out
+    """(pos, chain, clicked) of each search; both numbers count from 1 within a session."""
+    kept = kept_flags(rows)
+    found, counted = {}, {}
+    for chain in chains(kept):
+        before = counted.get(chain[0][:3], 0)
+        for place, search in enumerate(chain):
+            found[search] = (before + place + 1, before + 1, any(click for click, _ in kept[search].values()))
+        counted[chain[0][:3]] = before + len(chain)
+    return found
