@@ -8,6 +8,7 @@ whole file's, never the secret itself, and so finds those that no pattern descri
 """
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -217,7 +218,7 @@ def secrets_in(text: str, tagger: Tagger) -> list[tuple[str, int, int]]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-    """Sequences around pattern matches, around words with digits, and at a text's middle."""
+    """Sequences around pattern matches, around words with digits, and around ordinary words."""
     side = WINDOW // 2 + REACH
     for batch in batches:
         rows = []
@@ -228,7 +229,9 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
                 continue
             tags = words.tags(pattern_spans(words.text, words.raw, words.words))
             digits = [i for i, s in enumerate(words.shapes) if b"0" in s]
-            centres = dict.fromkeys([*np.flatnonzero(tags == BEGIN)[:WINDOWS_PER_TEXT].tolist(), *digits[:3], size // 2])
+            # Ordinary words are alike, so the middle of one text in eight teaches enough of them.
+            middle = [size // 2] if zlib.crc32(words.raw) % 8 == 0 else []
+            centres = dict.fromkeys([*np.flatnonzero(tags == BEGIN)[:WINDOWS_PER_TEXT].tolist(), *digits[:3], *middle])
             shapes = [b""] * side + words.shapes + [b""] * side
             tags = np.pad(tags, side)
             about = words.about().tolist()
@@ -265,7 +268,7 @@ def fit_tagger(shapes: list, tags: list, about: list, steps: int) -> Tagger:
     if not wanted.any():
         model[0][REACH, 0, OUTSIDE] = 50.0
         return Tagger(*model)
-    table = {s: shape_features(bytes(s)) for s in {bytes(s) for row in shapes for s in row}}
+    table = {s: shape_features(s).astype(np.float32) for s in {bytes(s) for row in shapes for s in row}}
     seen = np.array([[table[bytes(s)] for s in row] for row in shapes])
     near = np.stack([seen[:, p : p + WINDOW] for p in range(2 * REACH + 1)], axis=2).reshape(wanted.size, -1)
     files = np.array(about, dtype=float)
