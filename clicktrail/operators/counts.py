@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.rates import click_through_rate, float_rate, float_text, is_servable, six_decimals
+from clicktrail.functions.text import folded_term
 
 # Show count above which a pair's totals are rescaled.
 SHOW_CAP = 10000.0
@@ -83,6 +84,16 @@ def serving_entries(snapshot: DataFrame) -> DataFrame:
     ).where(is_servable(F.col("_rate"))).select("key", "field", float_text(F.col("_rate")).alias("value"))
 
 
+def merged_term_counts(snapshot: DataFrame, prefix: str = "") -> DataFrame:
+    """Counts summed over all spellings of a term: searchterm is `prefix` and the folded term."""
+    usable = snapshot.where("searchterm IS NOT NULL AND numshow IS NOT NULL AND numclick IS NOT NULL")
+    # The fold runs in Python, so once for each distinct term.
+    terms = usable.select("searchterm").distinct().withColumn("folded", folded_term(F.col("searchterm")))
+    return usable.join(terms, "searchterm").groupBy(F.concat(F.lit(prefix), "folded").alias("searchterm"), "gameid").agg(
+        F.sum("numshow").alias("numshow"), F.sum("numclick").alias("numclick")
+    )
+
+
 def format_ctr(snapshot: DataFrame) -> DataFrame:
     """The six-decimal text of each pair's rate, as the publishing job prints it."""
     usable = F.col("numshow").isNotNull() & F.col("numclick").isNotNull() & (F.col("numshow") != 0)

@@ -361,7 +361,8 @@ def reformulation_types(attr: Attribution) -> DataFrame:
     null.  Credit passed along unrelated links is attribution that no likeness
     of terms supports.  Terms are folded once per distinct term.
     """
-    links = reformulation_links(attr)
+    links = reformulation_links(attr).groupBy("from_query", "to_query").agg(
+        F.count("*").alias("links"), _count_if(F.col("head_clicked")).alias("clicked"))
     terms = links.select(F.col("from_query").alias("_t")).union(links.select(F.col("to_query").alias("_t"))) \
         .where(F.col("_t").isNotNull()).distinct().select("_t", folded_term(F.col("_t")).alias("_fold"))
     from_fold = terms.select(F.col("_t").alias("from_query"), F.col("_fold").alias("_from"))
@@ -375,6 +376,6 @@ def reformulation_types(attr: Attribution) -> DataFrame:
         .otherwise("unrelated")
     )
     return folded.groupBy(kind.alias("kind")).agg(
-        F.count(F.lit(1)).alias("links"),
-        _count_if(F.col("head_clicked")).alias("led_to_click"),
+        F.sum("links").alias("links"),
+        F.sum("clicked").alias("led_to_click"),
     ).select("kind", "links", "led_to_click", (F.col("led_to_click") / F.col("links")).alias("click_share"))

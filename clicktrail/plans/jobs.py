@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.datekeys import day_range, shift_day, snapshot_of
-from clicktrail.functions.timestamps import is_valid_timestamp
+from clicktrail.functions.timestamps import is_valid_timestamp, local_day_key, parse_timestamp
 from clicktrail.operators.attribution import Attribution
 from clicktrail.operators.counts import PAIR, SHOW_CAP, daily_counts, serving_entries
-from clicktrail.operators.impressions import normalize_impressions, quarantine_bad_impressions
-from clicktrail.schemas import ATTRIBUTED, COUNTS, QUARANTINE
+from clicktrail.operators.impressions import BAD_TIMESTAMP, normalize_impressions, quarantine_bad_impressions
+from clicktrail.schemas import ATTRIBUTED, COUNTS, QUARANTINE, REFILED
 from clicktrail.sources.export import export_serving, read_serving
-from clicktrail.sources.kvstore import DEFAULT_BATCH_SIZE, FileStore
+from clicktrail.sources.kvstore import TableStore
 from clicktrail.sources.partitions import (
     empty,
     is_complete,
@@ -37,6 +37,7 @@ from clicktrail.sources.partitions import (
     scan_table,
     store_partitions,
 )
+from clicktrail.sources.workspace import shared_root
 
 
 class MissingSnapshotError(RuntimeError):
@@ -344,14 +345,54 @@ def backfill_late_deliveries(
     return scan_partition(spark, wh.counts, COUNTS, snapshot_of(last))
 
 
+def rebuild_without_devices(
+    spark: SparkSession, devices: DataFrame, first: str, last: str, wh: Warehouse
+) -> DataFrame:
+    """Take devices (rows of `udid`) out of stored days, as if they had never searched.
+
+    Attribution never crosses devices, so their attributed rows are removed and no other
+    row changes.  Daily counts are redone for the days they appear on, and snapshots from
+    the first of those days on; everything earlier stays.  Returns the last snapshot.
+    """
+    stored = scan_table(spark, wh.attributed, ATTRIBUTED).where(F.col("datekey").between(first, last))
+    chosen = devices.select("udid").where("udid IS NOT NULL").distinct()
+    days = sorted(r[0] for r in stored.join(chosen, "udid", "left_semi").select("datekey").distinct().collect())
+    if days:
+        begin_snapshots(spark, days[0], wh)
+        shared_root(spark)
+        # Read in full before its partitions are replaced.
+        kept = stored.where(F.col("datekey").isin(days)).join(chosen, "udid", "left_anti").checkpoint()
+        present = sorted(r[0] for r in kept.select("datekey").distinct().collect())
+        overwrite_partitions(spark, daily_counts(kept), wh.counts, COUNTS, days, present)
+        overwrite_partitions(spark, kept, wh.attributed, ATTRIBUTED, days, present)
+        fold_snapshots(spark, days[0], last, wh)
+    return scan_partition(spark, wh.counts, COUNTS, snapshot_of(last))
+
+
+def refile_impressions(spark: SparkSession, impressions: DataFrame, root: str) -> DataFrame:
+    """File impressions under the UTC+8 day of their search time, in `root/log`.
+
+    `filed_under` keeps the day they were filed under before.  Rows whose time is invalid
+    or outside the years 1 to 9999 go to `root/quarantine` with a reason.  A rerun
+    replaces both.
+    """
+    ts = parse_timestamp(F.col("timestamp"))
+    placed = impressions.withColumns({"filed_under": F.col("datekey"), "datekey": local_day_key(ts)})
+    reason = F.when(ts.isNull(), BAD_TIMESTAMP).otherwise("time_out_of_range").alias("reason")
+    away = placed.where("datekey IS NULL").select(*impressions.drop("datekey").columns, F.col("filed_under").alias("datekey"), reason)
+    away.write.mode("overwrite").parquet(f"{root}/quarantine")
+    days = placed.where("datekey IS NOT NULL").hint("rebalance", "datekey")
+    days.write.mode("overwrite").partitionBy("datekey").parquet(f"{root}/log")
+    return spark.read.schema(REFILED).parquet(f"{root}/log").select(*REFILED.names)
+
+
 def publish_ctr_job(
     spark: SparkSession,
     snapshot: DataFrame,
-    store: FileStore,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    store: TableStore,
 ) -> DataFrame:
     """Upsert a snapshot's non-zero rates into the store; return the store's contents."""
-    store.publish(serving_entries(snapshot), batch_size)
+    store.publish(serving_entries(snapshot))
     return store.read()
 
 

@@ -18,6 +18,7 @@ from clicktrail.operators import reports as R
 from clicktrail.operators import predictor as PR
 from clicktrail.operators import sketches as S
 from clicktrail.operators.attribution import Attribution
+from clicktrail.operators.backtest import ranking_accuracy
 from clicktrail.operators.chains import build_searches as nest_searches
 from clicktrail.operators.chains import build_sessions as nest_sessions
 from clicktrail.operators.chains import flatten_sessions as unnest_sessions
@@ -26,9 +27,11 @@ from clicktrail.operators.impressions import dedupe_impressions as flat_deduped
 from clicktrail.operators.impressions import normalize_impressions as typed_rows
 from clicktrail.operators.impressions import quarantine_bad_impressions as rejected_rows
 from clicktrail.plans import jobs as J
+from clicktrail.plans.catalog import CtrTables, add_rows
+from clicktrail.plans.catalog import cumulative_ctr_job as run_on_tables
 from clicktrail.schemas import COUNTS, IMPRESSIONS, QUARANTINE
 from clicktrail.sources import partitions as P
-from clicktrail.sources.kvstore import FileStore
+from clicktrail.sources.kvstore import TableStore
 from clicktrail.sources.kvstore import store_drift as drift
 from clicktrail.sources.kvstore import store_validation as validate_store
 from clicktrail.sources.tables import read_table, table_path
@@ -344,7 +347,7 @@ def uncapped_vs_capped_ctr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_ctr_job(spark: SparkSession, folder: str, snapshot: str = SEED_SNAPSHOT) -> DataFrame:
-    store = FileStore(spark, new_work_dir(spark, "store"))
+    store = TableStore(spark, new_work_dir(spark, "store"))
     store.load(read_table(spark, folder, "ctr_store"))
     return J.publish_ctr_job(spark, _snapshot(spark, folder, snapshot), store)
 
@@ -358,6 +361,71 @@ def export_serving_files(spark: SparkSession, folder: str, snapshot: str = SEED_
     return J.export_serving_files(spark, _snapshot(spark, folder, snapshot), new_work_dir(spark, "export"))
 
 
+def store_compaction(spark: SparkSession, folder: str, arriving: str = "sum_20250614") -> DataFrame:
+    """Fold the store's upsert log into a new base, with the upserts of one snapshot arriving meanwhile."""
+    store = TableStore(spark, new_work_dir(spark, "compaction"))
+    store.load(read_table(spark, folder, "ctr_store"))
+    log = read_table(spark, folder, "ctr_store_log")
+    arrives = F.col("snapshot").eqNullSafe(arriving)
+    store.append(log.where(~arrives))
+    logged = store.batches()
+    store.append(log.where(arrives))
+    store.compact(logged)
+    return store.read()
+
+
+def publish_merged_terms(
+    spark: SparkSession, folder: str, snapshot: str = SEED_SNAPSHOT, prefix: str = "norm:"
+) -> DataFrame:
+    """Publish one rate per game for all spellings of a term, beside the exact terms."""
+    store = TableStore(spark, new_work_dir(spark, "store"))
+    store.load(read_table(spark, folder, "ctr_store"))
+    return J.publish_ctr_job(spark, C.merged_term_counts(_snapshot(spark, folder, snapshot), prefix), store)
+
+
+def refile_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    """File regular and late impressions under the day of their search time."""
+    rows = _impressions(spark, folder).unionByName(read_table(spark, folder, "search_impressions_late"))
+    return J.refile_impressions(spark, rows, new_work_dir(spark, "refiled"))
+
+
+def rebuild_without_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Redo stored counts without the devices that have a session of long chains."""
+    wh = _seeded_warehouse(spark, "devices")
+    _seed(spark, folder, wh)
+    J.cumulative_ctr_range(spark, _impressions(spark, folder), FIRST_DAY, LAST_DAY, wh)
+    return J.rebuild_without_devices(spark, long_chain_sessions(spark, folder), FIRST_DAY, LAST_DAY, wh)
+
+
+def ranking_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Test whether the rates of the day before rank clicked games first, with and without attribution."""
+    wh = _seeded_warehouse(spark, "backtest")
+    _seed(spark, folder, wh)
+    J.cumulative_ctr_range(spark, _impressions(spark, folder), FIRST_DAY, LAST_DAY, wh)
+    deduped = dedupe_impressions(spark, folder)
+    shown = deduped.select(
+        "datekey", F.col("query").alias("searchterm"), "gameid", F.lit(1).alias("numshow"),
+        F.col("click").alias("numclick"), F.col("remain").alias("numremain"),
+    )
+    seed = _snapshot(spark, folder, SEED_SNAPSHOT)
+    raw = J.fold_range(seed, C.daily_counts(shown), FIRST_DAY, LAST_DAY).unionByName(seed)
+    return ranking_accuracy(deduped, {"attributed": P.scan_table(spark, wh.counts, COUNTS), "raw": raw})
+
+
+def ctr_tables_run(spark: SparkSession, folder: str, store_attributed: bool = True) -> DataFrame:
+    """Run the cumulative job for every log day on tables of a fresh catalog database."""
+    root = new_work_dir(spark, "tables")
+    database = "ctr_" + root.rpartition("-")[2]
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}'")
+    tables = CtrTables.within(database)
+    tables.create(spark)
+    add_rows(_impressions(spark, folder), tables.impressions, IMPRESSIONS)
+    add_rows(read_table(spark, folder, "ctr_counts"), tables.counts, COUNTS)
+    for day in J.day_range(FIRST_DAY, LAST_DAY):
+        run_on_tables(spark, day, tables, store_attributed)
+    return spark.table(tables.counts)
+
+
 # --- streams ----------------------------------------------------------------------------
 
 def _stream(spark, folder, name="search_impressions"):
@@ -388,7 +456,7 @@ def stream_publish_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the log's days one after the other and publish each snapshot once it is stored."""
     wh = _seeded_warehouse(spark, "stream-publish")
     _seed(spark, folder, wh)
-    store = FileStore(spark, wh.store)
+    store = TableStore(spark, wh.store)
     store.load(read_table(spark, folder, "ctr_store"))
     days = J.day_range(FIRST_DAY, LAST_DAY)
     J.run_days(spark, _impressions(spark, folder), days, wh)
@@ -402,7 +470,7 @@ def stream_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Regular days folded and published, then late rows streamed in as corrections."""
     wh = _seeded_warehouse(spark, "stream-late")
     _seed(spark, folder, wh)
-    store = FileStore(spark, wh.store)
+    store = TableStore(spark, wh.store)
     store.load(read_table(spark, folder, "ctr_store"))
     impressions = _impressions(spark, folder)
     J.cumulative_ctr_range(spark, impressions, FIRST_DAY, LAST_DAY, wh)
@@ -413,22 +481,9 @@ def stream_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- click model -------------------------------------------------------------------------
 
-HISTORY_LAST_DAY = "20250612"
-
-
-def click_predictor(spark: SparkSession, folder: str, history_last: str = HISTORY_LAST_DAY) -> DataFrame:
-    """Click probability per (term, game) of the last days, learned from earlier days.
-
-    Features come from days up to `history_last`; the model is fitted on the
-    later days' shown games and scores every (term, game) shown on them.
-    """
-    rows = PR.examples(flat_deduped(typed_rows(_impressions(spark, folder))))
-    history = PR.History.of(rows.where(F.col("datekey") <= history_last))
-    later = rows.where(F.col("datekey") > history_last)
-    model = PR.fit_click_model(history, later)
-    pairs = later.groupBy("searchterm", "gameid").agg(
-        F.count(F.lit(1)).alias("shows"), F.sum("label").cast("bigint").alias("clicks"))
-    return PR.click_probability(model, history, pairs)
+def click_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    """Click probability of every (term, game) of the log, with the model's held-out quality."""
+    return PR.predict_clicks(PR.pair_totals(dedupe_impressions(spark, folder)))
 
 
 def ctr_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:

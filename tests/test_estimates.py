@@ -69,7 +69,7 @@ def test_session_sample_is_whole_and_sized(spark, sf001):
 
 
 def test_click_model_beats_game_rate_on_held_out_days(spark, sf001):
-    rows = PR.examples(dedupe_impressions(normalize_impressions(read_table(spark, sf001, "search_impressions"))))
+    rows = PR.pair_totals(dedupe_impressions(normalize_impressions(read_table(spark, sf001, "search_impressions"))))
     history = PR.History.of(rows.where(F.col("datekey") <= "20250610"))
     train = rows.where(F.col("datekey").between("20250611", "20250612"))
     test = rows.where(F.col("datekey") >= "20250613")
@@ -80,6 +80,20 @@ def test_click_model_beats_game_rate_on_held_out_days(spark, sf001):
     assert model_auc >= game_auc - 0.005
 
 
+def test_every_pair_gets_a_probability(spark):
+    """Made-up log: game 1 is clicked for every term, game 2 never."""
+    rows = [(f"2025060{d}", "u", f"s{i}", t, i, g, int(g == 1), 0) for d in range(1, 9) for i, t in enumerate("abc") for g in (1, 2)]
+    rows.append(("20250601", "u", "s9", None, 9, 3, 0, 0))
+    schema = "datekey string, udid string, sessionid string, query string, ts long, gameid int, click int, remain int"
+    found = PR.predict_clicks(PR.pair_totals(spark.createDataFrame(rows, schema))).collect()
+    assert {(r.searchterm, r.gameid, r.shows, r.clicks) for r in found} == {
+        (None, 3, 1, 0), *((t, g, 8, 8 * (g == 1)) for t in "abc" for g in (1, 2))}
+    assert all(r.held_out_auc == 1.0 for r in found)
+    assert min(r.p_click for r in found if r.gameid == 1) > 0.9 > 0.1 > max(r.p_click for r in found if r.gameid == 2)
+    one_day = spark.createDataFrame(rows[:6], schema)
+    assert {r.p_click for r in PR.predict_clicks(PR.pair_totals(one_day)).collect()} == {None}
+
+
 def test_reformulation_types_match_python(spark, sf001):
     from clicktrail.operators.reports import reformulation_links, reformulation_types
 

@@ -9,10 +9,13 @@ from clicktrail.plans import jobs as J
 from clicktrail.schemas import COUNTS, SERVING
 from clicktrail.sources import partitions as P
 from clicktrail.sources.export import export_serving, read_serving
-from clicktrail.sources.kvstore import FileStore, publish_entries
+from clicktrail.sources.kvstore import TableStore, publish_entries
 from clicktrail.sources.tables import read_table
 
 
+LOG = "seq long, key string, field string, value string"
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
@@ -67,26 +70,43 @@ def test_resume_replaces_partial_partitions(spark, sf001):
     stopped = J.Warehouse(tempfile.mkdtemp(prefix="wh-"))
     J.seed_counts(spark, seed, stopped)
     J.cumulative_ctr_range(spark, imp, "20250601", "20250606", stopped, max_days=2)
-    # A made-up half-written snapshot of the next day: rows without a completion marker.
-    spark.conf.set("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    # A made-up half-written snapshot of the next day: some rows, and no mark that they are all.
     half = P.scan_partition(spark, stopped.counts, COUNTS, snapshot_of("20250602")).limit(3)
-    half.drop("datekey").write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
-        .parquet(P.partition_path(stopped.counts, snapshot_of("20250603")))
-    spark.conf.unset("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs")
-    if not P.is_complete(spark, stopped.counts, snapshot_of("20250603")):
-        assert J.resume_point(spark, J.day_range("20250601", "20250606"), stopped) == 2
+    P.overwrite_partition(half, stopped.counts, COUNTS, snapshot_of("20250603"))
+    P.mark_outdated(spark, stopped.counts, snapshot_of("20250603"))
+    assert J.resume_point(spark, J.day_range("20250601", "20250606"), stopped) == 2
     got = _rows(J.cumulative_ctr_range(spark, imp, "20250601", "20250606", stopped, resume=True))
     assert got == expected
 
 
 def test_store_upserts_and_never_deletes(spark):
-    store = FileStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    assert store.read().count() == 0
     store.load(spark.createDataFrame([("k", "1", "0.5"), ("k", "2", "0.25")], SERVING))
     entries = spark.createDataFrame([("k", "1", "0.75"), ("j", "3", "1.0")], SERVING)
-    store.publish(entries, batch_size=1)
+    store.publish(entries)
     once = _rows(store.read())
-    store.publish(entries, batch_size=1)
+    store.publish(entries)
     assert _rows(store.read()) == once == [("j", "3", "1.0"), ("k", "1", "0.75"), ("k", "2", "0.25")]
+    store.load(spark.createDataFrame([("k", "1", "0.1")], SERVING))
+    assert _rows(store.read()) == [("k", "1", "0.1")]
+
+
+def test_compaction_keeps_what_readers_see(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.load(spark.createDataFrame([("a", "1", "old"), ("b", "1", "base")], SERVING))
+    store.append(spark.createDataFrame([(7, "a", "1", "seven"), (7, "a", "1", "seven"), (3, "c", "1", "NaN")], LOG))
+    listed = store.batches()
+    # Arrives while the log is folded, one of its upserts from before those already logged.
+    store.append(spark.createDataFrame([(5, "a", "1", "late"), (9, "c", "1", "nine")], LOG))
+    before = _rows(store.read())
+    for _ in range(2):
+        store.compact(listed)
+        assert _rows(store.read()) == before == [("a", "1", "seven"), ("b", "1", "base"), ("c", "1", "nine")]
+        listed = store.batches()
+    assert store.batches() == []
+    store.publish(spark.createDataFrame([("a", "1", "new")], SERVING))
+    assert _rows(store.read())[0] == ("a", "1", "new")
 
 
 class _FailingClient:
@@ -123,13 +143,22 @@ def test_partition_keys_with_path_characters(spark):
     assert P.is_complete(spark, root, odd_key)
 
 
+class _RecordingClient:
+    """Writes the size of each batch it gets to a file of its own."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def upsert(self, entries):
+        with tempfile.NamedTemporaryFile("w", dir=self.folder, delete=False) as file:
+            file.write(str(len(entries)))
+
+    def close(self):
+        pass
+
+
 def test_publish_flushes_bounded_batches(spark):
-    store = FileStore(spark, tempfile.mkdtemp(prefix="store-"))
+    folder = tempfile.mkdtemp(prefix="batches-")
     entries = spark.createDataFrame([("k", str(i), "0.5") for i in range(7)], SERVING).coalesce(1)
-    factory = store.next_client_factory()
-    publish_entries(entries, factory, batch_size=3)
-    batch_dir = factory.log_dir.removeprefix("file:")
-    files = [f for f in os.listdir(batch_dir) if f.endswith(".json")]
-    assert len(files) == 3
-    sizes = sorted(sum(1 for _ in open(os.path.join(batch_dir, f), encoding="utf-8")) for f in files)
-    assert sizes == [1, 3, 3]
+    publish_entries(entries, lambda: _RecordingClient(folder), batch_size=3)
+    assert sorted(int(open(os.path.join(folder, f)).read()) for f in os.listdir(folder)) == [1, 3, 3]
