@@ -145,12 +145,17 @@ def _snapshots(spark: SparkSession, wh: Warehouse) -> list[str]:
 
 
 def begin_snapshots(spark: SparkSession, first: str, wh: Warehouse) -> None:
-    """Prepare to redo day `first`: check its history, and outdate the snapshots built on it.
+    """Prepare to redo day `first`: check its history, and outdate the snapshots that hold it.
 
     Until they are written again, a restart can't take an earlier run's snapshots of
     these days for its own.
     """
     previous_snapshot(spark, first, wh)
+    outdate_snapshots(spark, first, wh)
+
+
+def outdate_snapshots(spark: SparkSession, first: str, wh: Warehouse) -> None:
+    """Make the snapshots of day `first` and later count as unfinished."""
     for key in _snapshots(spark, wh):
         if key >= snapshot_of(first):
             mark_outdated(spark, wh.counts, key)

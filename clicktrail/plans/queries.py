@@ -467,16 +467,13 @@ def stream_publish_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Regular days folded and published, then late rows streamed in as corrections."""
+    """Regular and late rows streamed in together; every day is published, then corrected."""
     wh = _seeded_warehouse(spark, "stream-late")
     _seed(spark, folder, wh)
     store = TableStore(spark, wh.store)
     store.load(read_table(spark, folder, "ctr_store"))
-    impressions = _impressions(spark, folder)
-    J.cumulative_ctr_range(spark, impressions, FIRST_DAY, LAST_DAY, wh)
-    late = _stream(spark, folder, "search_impressions_late")
-    return SJ.stream_late_corrections(spark, impressions, late, wh, FIRST_DAY, LAST_DAY, store,
-                                      f"{wh.root}/late-checkpoint")
+    regular, late = _stream(spark, folder), _stream(spark, folder, "search_impressions_late")
+    return SJ.stream_late_corrections(spark, regular, late, wh, FIRST_DAY, LAST_DAY, store, f"{wh.root}/checkpoint")
 
 
 # --- click model -------------------------------------------------------------------------
