@@ -104,7 +104,7 @@ class LanguageModel:
 def _features(text: Column) -> Column:
     @F.arrow_udf(ArrayType(FloatType()))
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([letter_features(t) if t else None for t in texts.to_pylist()], pa.list_(pa.float32()))
+        return pa.array([letter_features(t.as_py() or "") for t in texts], pa.list_(pa.float32()))
 
     return compute(text)
 
@@ -151,8 +151,8 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
         langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         for start in range(0, len(texts), _ROWS):
-            part = enumerate(texts[start : start + _ROWS].to_pylist(), start)
-            found = [(i, f) for i, t in part if t and (f := letter_features(t)) is not None]
+            part = enumerate(texts[start : start + _ROWS], start)
+            found = [(i, f) for i, t in part if (f := letter_features(t.as_py() or "")) is not None]
             if found and model.families:
                 at = [i for i, _ in found]
                 names, scores[at] = model.predict(np.stack([f for _, f in found]))

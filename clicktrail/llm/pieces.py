@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 MARKER = "▁"
 # Distinct words a task keeps before it starts its table anew, and the longest word kept.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
 LONGEST_KEPT_WORD = 64
 # Words with the blanks before them; blanks at the end stay with the last word.
 _SPACED = re.compile(r" +[^ ]+(?: +\Z)?| +\Z")
@@ -145,7 +145,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model)
-        rows = [codec.encode(t) for t in texts.to_pylist()]
+        rows = [codec.encode(t.as_py()) for t in texts]
         values = pa.array(np.frombuffer(b"".join(rows), dtype=np.int32))
         return pa.ListArray.from_arrays(pa.array(_offsets(rows, 4).astype(np.int32)), values)
 

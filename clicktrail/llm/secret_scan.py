@@ -160,12 +160,15 @@ class Tagger:
     def _known(self, shapes: list[bytes]) -> np.ndarray:
         """Rows of `scores` for the shapes, each scored when first met."""
         if fresh := [s for s in set(shapes) if s not in self.seen]:
-            if len(self.seen) > 200_000:
+            if len(self.seen) > 50_000:
                 self.__post_init__()
                 fresh = list(set(shapes) - {b""})
-            self.seen |= {s: i for i, s in enumerate(fresh, len(self.seen))}
-            new = np.einsum("sf,pft->spt", np.stack([shape_features(s) for s in fresh]), self.words)
-            self.scores = np.concatenate([self.scores, new])
+            size = len(self.seen)
+            self.seen |= {s: i for i, s in enumerate(fresh, size)}
+            if len(self.seen) > len(self.scores):
+                self.scores = np.resize(self.scores, (2 * len(self.seen), *self.scores.shape[1:]))
+            features = np.stack([shape_features(s) for s in fresh])
+            self.scores[size : len(self.seen)] = np.einsum("sf,pft->spt", features, self.words)
         return np.fromiter(map(self.seen.__getitem__, shapes), np.int64, len(shapes))
 
     def emissions(self, words: Words) -> np.ndarray:
@@ -328,20 +331,21 @@ def find_secrets(text: Column, tagger: Tagger) -> Column:
     return compute(text)
 
 
-def mask_secrets(text: Column, spans: Column, mask: str = "<secret>") -> Column:
-    """The text with each stretch of overlapping spans replaced by `mask`; null stays null."""
+def mask_secrets(text: Column, tagger: Tagger, mask: str = "<secret>") -> Column:
+    """The text with each stretch of overlapping secrets replaced by `mask`; null stays null."""
 
     @F.arrow_udf(StringType())
-    def compute(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([t and _masked(t, s or [], mask) for t, s in zip(texts.to_pylist(), found.to_pylist())], pa.string())
+    def compute(texts: pa.Array) -> pa.Array:
+        values = (t.as_py() for t in texts)
+        return pa.array([t and _masked(t, secrets_in(t, tagger), mask) for t in values], pa.string())
 
-    return compute(text, spans)
+    return compute(text)
 
 
-def _masked(text: str, spans: list[dict], mask: str) -> str:
+def _masked(text: str, spans: list[tuple[str, int, int]], mask: str) -> str:
     parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], mask]
-        done = max(done, span["end"])
+    for _, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], mask]
+        done = max(done, end)
     return "".join(parts) + text[done:]

@@ -47,7 +47,7 @@ def fingerprints(text: Column, shingle_words: int) -> Column:
 
     @F.arrow_udf(LongType())
     def compute(texts: pa.Array) -> pa.Array:
-        values = [fingerprint_of(t, shingle_words) for t in texts.to_pylist()]
+        values = [fingerprint_of(t.as_py(), shingle_words) for t in texts]
         return pa.array(np.array(values, dtype=np.uint64).view(np.int64))
 
     return compute(text)

@@ -79,7 +79,7 @@ def test_columns_over_odd_rows(spark, tagger):
     rows = [(None, 1), ("", 2), (secret, 3), (secret, 3), ("word " * 100_000, 4), (" \n", 5)]
     frame = spark.createDataFrame(rows, "text string, spans int")
     found = frame.select("text", find_secrets(F.col("text"), tagger).alias("found"))
-    masked = found.select("text", "found", mask_secrets(F.col("text"), F.col("found")).alias("masked")).collect()
+    masked = found.select("text", "found", mask_secrets(F.col("text"), tagger).alias("masked")).collect()
     assert len(masked) == 6
     for row in masked:
         assert [tuple(s) for s in row.found if s.kind != "tagged"] == plain_spans(row.text or "")
