@@ -44,8 +44,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts by a mask, and count the characters anew."""
     tagger = secret_scan.train_tagger(docs)
-    spans = secret_scan.find_secrets(F.col("text"), tagger)
-    masked = docs.withColumn("text", secret_scan.mask_secrets(F.col("text"), spans))
+    masked = docs.withColumn("text", secret_scan.mask_secrets(F.col("text"), tagger))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked
