@@ -19,7 +19,7 @@ from clicktrail.llm.stored import stored
 CYCLE = 4000
 LEAST_SLOTS = 4
 # Rows that one task puts in order at a time, within a source.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 
 def tempered_weights(rows: DataFrame, source: str = "source", temper: float = 0.7) -> DataFrame:
