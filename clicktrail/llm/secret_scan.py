@@ -43,6 +43,7 @@ _SHAPE = bytes(
     for c in range(256)
 )
 _NAMED = b"K"  # put before the shape of a word that names a kind of secret
+_ENCLOSING = " \t\n\r\x0b\x0c\"'`,;()[]{}<>"  # what may stand around a secret without being part of it
 
 
 def pattern_spans(text: str, raw: bytes, words: list[bytes]) -> list[tuple[str, int, int]]:
@@ -203,8 +204,18 @@ def best_path(scores: np.ndarray, turns: np.ndarray) -> list[int]:
     return path[::-1]
 
 
+def _reaches_further(text: str, start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
+    """Whether text[start:end] holds more than `spans`, which go by start, and what encloses them."""
+    for _, low, high in spans:
+        if low < end and start < high:
+            if text[start : max(start, low)].strip(_ENCLOSING):
+                return True
+            start = high
+    return bool(text[start:end].strip(_ENCLOSING))
+
+
 def secrets_in(text: str, tagger: Tagger) -> list[tuple[str, int, int]]:
-    """All spans of a text by start and kind: every pattern's, and tagged ones beside them."""
+    """All spans of a text by start and kind: every pattern's, and tagged ones that reach further."""
     words = Words(text)
     spans = pattern_spans(text, words.raw, words.words)
     tags = tagger.tag(tagger.emissions(words)) if words.words else np.zeros(0)
@@ -212,10 +223,15 @@ def secrets_in(text: str, tagger: Tagger) -> list[tuple[str, int, int]]:
     if len(found):
         starts, ends = words.bounds
         cuts = np.flatnonzero((np.diff(found) > 1) | (tags[found[1:]] == BEGIN)) + 1
-        base = spans.copy()
+        base = sorted(spans, key=lambda s: s[1])
         for part in np.split(found, cuts):
             start, end = words.character(starts[part[0]]), words.character(ends[part[-1]])
-            if not any(start < e and s < end for _, s, e in base):
+            # Short words before a match, which is where a secret's name begins, are ordinary ones.
+            first = min((s for _, s, e in base if start < e and s < end), default=start)
+            while len(part) > 1 and (stop := words.character(ends[part[0]])) <= first and stop - start < ASSIGNED_LENGTH:
+                part = part[1:]
+                start = words.character(starts[part[0]])
+            if _reaches_further(text, start, end, base):
                 spans.append((TAGGED, start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

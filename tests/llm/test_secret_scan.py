@@ -56,6 +56,16 @@ def test_tagger_adds_what_no_pattern_describes(tagger):
         assert [s for s in spans if s[0] != "tagged"] == spans == sorted(plain_spans(usual), key=lambda s: s[1])
 
 
+def test_a_secret_is_masked_beyond_its_pattern(spark, tagger):
+    secret = "token = " + "9a4f" * 8 + "&" + "3b7c" * 4
+    text = f"the old stones {secret} and she walked home"
+    spans = secret_scan.secrets_in(text, tagger)
+    assert [s for s in spans if s[0] != "tagged"] == sorted(plain_spans(text), key=lambda s: s[1])
+    assert max(end for _, _, end in spans) == text.index(" and she")
+    masked = spark.createDataFrame([(text,)], "text string").select(mask_secrets(F.col("text"), tagger)).first()[0]
+    assert masked == "the old stones <secret> and she walked home"
+
+
 def test_paths_and_marginals_equal_enumeration():
     numbers = np.random.default_rng(4)
     turns = numbers.normal(size=(3, 3))
