@@ -267,14 +267,20 @@ _WINDOW_FIELDS = pa.schema(
 )
 
 
+def _drawn_texts(docs: DataFrame, texts: int) -> DataFrame:
+    """About `texts` of the distinct texts, each once however many copies it has."""
+    distinct = docs.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    share = texts / max(1, distinct)
+    return docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share).distinct()
+
+
 def train_tagger(docs: DataFrame, texts: int = 20_000, steps: int = 100) -> Tagger:
-    """Fit the tagger on pattern matches in about `texts` documents, drawn by their texts' hash.
+    """Fit the tagger on pattern matches in about `texts` distinct texts, drawn by their hash.
 
     What travels to the driver is at most a few short sequences of word shapes for each of
     those documents.  Without any match the tagger finds nothing.
     """
-    share = texts / max(1, docs.count())
-    drawn = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share)
+    drawn = _drawn_texts(docs, texts)
     found = drawn.mapInArrow(_windows, "shapes array<binary>, tags array<long>, about array<double>").toPandas()
     return fit_tagger(found["shapes"].tolist(), found["tags"].tolist(), found["about"].tolist(), steps)
 

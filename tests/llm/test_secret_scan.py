@@ -56,6 +56,13 @@ def test_tagger_adds_what_no_pattern_describes(tagger):
         assert [s for s in spans if s[0] != "tagged"] == spans == sorted(plain_spans(usual), key=lambda s: s[1])
 
 
+def test_copies_are_drawn_once(spark):
+    texts = [f"text {i}" for i in range(2000)] + ["text 7"] * 3000
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert sorted(r.text for r in secret_scan._drawn_texts(docs, 10_000).collect()) == sorted(set(texts))
+    assert 350 < secret_scan._drawn_texts(docs, 500).count() < 650
+
+
 def test_a_secret_is_masked_beyond_its_pattern(spark, tagger):
     secret = "token = " + "9a4f" * 8 + "&" + "3b7c" * 4
     text = f"the old stones {secret} and she walked home"
