@@ -7,11 +7,13 @@ than the stage it worked on.
 """
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import languages, mixing, pieces, secret_scan, simhash
+from clicktrail.llm.stored import stored
 from clicktrail.sources.tables import table_path
 from clicktrail.sources.workspace import new_work_dir
 
@@ -31,14 +33,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.where(languages.predict_language(F.col("text"), model)["lang"] != languages.UNKNOWN)
 
 
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """The documents with a number of their own, which grows in the order they were written in.
+
+    Spark packs files anew whenever it reads them, so the numbers of rows that a stage wrote
+    come from the file's part and the row's place in it.  Other rows are stored first.
+    """
+    parts = [re.search(r"/part-(\d+)-[^/]*$", f) for f in docs.inputFiles()]
+    if parts and all(parts) and len({p[1] for p in parts}) == len(parts):
+        part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)-", 1).cast("long")
+        return docs.withColumn(name, F.shiftleft(part, 33) + F.col("_metadata.row_index"))
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates, the first with the group's smallest id.
 
-    Rows without an id stay, as do rows that repeat an id which stays.
+    Rows are told apart by their places and not by their ids, which may be null or repeated.
     """
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
-    surplus = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("surplus_id")).distinct()
-    return docs.join(surplus, docs["doc_id"] == surplus["surplus_id"], "left_anti")
+    rows = _numbered(docs, "_row")
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), SHINGLE_WORDS, MAX_BITS)
+    grouped = stored(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = grouped.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    surplus = grouped.select("_row").join(first, "_row", "left_anti")
+    return rows.join(surplus, "_row", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -76,6 +95,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(folder, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{work}/{name}")
+        # One file for each task, so that files and rows can be numbered in the order written.
+        stage(spark, docs, folder).write.option("maxRecordsPerFile", 0).parquet(f"{work}/{name}")
         docs = spark.read.parquet(f"{work}/{name}")
     return docs

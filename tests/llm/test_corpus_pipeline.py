@@ -24,6 +24,20 @@ def test_stages_on_odd_rows(spark):
         assert stage(spark, docs.limit(0), "").count() == 0
 
 
+def test_one_row_stays_of_each_group_of_near_duplicates(spark, tmp_path):
+    """The documents are made up."""
+    river, market, harbour, winter = (
+        f"{w} " + " ".join(f"{w}{i * i}" for i in range(40)) for w in ("river", "market", "harbour", "winter")
+    )
+    rows = [(1, river), (1, river), (2, river), (2, market), (None, harbour), (None, harbour), (None, winter), (3, winter)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    docs.write.parquet(f"{tmp_path}/docs")
+    for given in (docs, spark.read.parquet(f"{tmp_path}/docs")):
+        kept = P.keep_one_of_near_duplicates(spark, given, "")
+        assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, river), (2, market), (None, harbour), (3, winter)}
+        assert kept.count() == 4 and kept.columns == ["doc_id", "text"]
+
+
 def test_whole_run(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     coded = P.run(spark, folder)
