@@ -1,7 +1,8 @@
 """From raw documents to token ids for training a language model, in five stages.
 
 Each stage is a function of (spark, docs, folder) and returns the documents it keeps, in
-the columns it got them in; the last returns token ids.  `run` writes every stage's
+the columns it got them in; the last returns token ids and each document's place in
+the mix, as files are not read again in the order they were written in.  `run` writes every stage's
 result as Parquet before the next one reads it, so a lost executor never costs more
 than the stage it worked on.
 """
@@ -75,10 +76,14 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' SentencePiece ids: (doc_id, source, n_tokens, ids)."""
+    """The documents' SentencePiece ids: (doc_id, source, n_tokens, ids, mix_place).
+
+    Sorting by `mix_place` gives the order in which the documents were written.
+    """
     model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coded = docs.select("doc_id", "source", pieces.encode_pieces(F.col("text"), model).alias("ids"))
-    return coded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids")
+    placed = _numbered(docs, "mix_place")
+    coded = placed.select("doc_id", "source", pieces.encode_pieces(F.col("text"), model).alias("ids"), "mix_place")
+    return coded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", "mix_place")
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 import os
 
 import corpus_pipeline as P
+from clicktrail.llm import mixing
 
 
 def test_stages_on_odd_rows(spark):
@@ -40,6 +41,15 @@ def test_one_row_stays_of_each_group_of_near_duplicates(spark, tmp_path):
 
 def test_whole_run(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    coded = P.run(spark, folder)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # so that the mix is written to several files
+    try:
+        coded = P.run(spark, folder)
+    finally:
+        spark.conf.unset(setting)
     total = spark.read.parquet(f"{folder}/documents.parquet").count()
     assert 0.8 * total < coded.count() <= total
+    places = {r.doc_id: r.mix_place for r in coded.collect()}
+    assert len({p >> 33 for p in places.values()}) > 1
+    mixed = mixing.mix_sources(coded.select("doc_id", "source")).orderBy("mix_order").collect()
+    assert sorted(places, key=places.get) == [r.doc_id for r in mixed]
