@@ -25,18 +25,20 @@ REPEAT_WORDS = 5
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 CORE = 0.75
 STEPS = 3
-# Groups with fewer rows are judged with the others of their language, or with all.
+# Groups with fewer rows are judged by what is usual in their whole language, or among all texts.
 LEAST_ROWS = 200
+ALL = "all"
 # Squared distance at which a text is rejected; about one usual text in 200,000 gets there.
 CUTOFF = 30.0
 # Texts shorter than this many words get less than half their distance, as shares of few words vary.
 SHORT_WORDS = 100
-# Measures of a text, and the spread below which differences in them mean nothing.
+# Measures of a text, and the spread below which differences in them mean nothing.  Repeats are
+# shares of a text that is a little longer, as a single one in a few lines says little.
 MEASURES = {
     "word_length": ("word_chars / n_words", 0.25),
     "symbol_share": ("n_symbols / word_chars", 0.01),
-    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.15),
-    "repeated_words": ("n_repeat_words / n_words", 0.08),
+    "repeated_lines": ("n_dup_lines / (n_lines + 3)", 0.05),
+    "repeated_words": ("n_repeat_words / (n_words + 100)", 0.03),
 }
 
 
@@ -122,17 +124,21 @@ def _estimates(floors: list[float]):
     return run
 
 
-def robust_distances(rows: DataFrame, floors: list[float], least_rows: int = LEAST_ROWS) -> DataFrame:
+def robust_distances(
+    rows: DataFrame, floors: list[float], least_rows: int = LEAST_ROWS, examples: DataFrame | None = None
+) -> DataFrame:
     """The rows with `distance`, squared and robust, of their `measures` within each `cell`.
 
     `floors` are standard deviations added to every cell's own, so that a measure which
     hardly varies doesn't turn small differences into outliers.  Rows without a cell, and
-    those of cells with fewer than `least_rows` rows, have no distance.
+    those of cells with fewer than `least_rows` rows, have no distance.  What is usual in a
+    cell is learned from its rows in `examples`, if given, and from `rows` otherwise.
     """
     size = len(floors)
+    examples = rows if examples is None else examples
     measure = [F.col("measures")[i] for i in range(size)]
     start = (
-        rows.where("cell IS NOT NULL")
+        examples.where("cell IS NOT NULL")
         .groupBy("cell")
         .agg(
             F.count("*").alias("n"),
@@ -146,7 +152,7 @@ def robust_distances(rows: DataFrame, floors: list[float], least_rows: int = LEA
         "cell", F.array(*(F.col(f"q{i}")[1] for i in range(size))).alias("centre"), F.array(*scales).alias("whitening")
     )
     for _ in range(STEPS):
-        near = rows.join(model, "cell").select("cell", "measures", _squared_distance(size).alias("distance"))
+        near = examples.join(model, "cell").select("cell", "measures", _squared_distance(size).alias("distance"))
         border = near.groupBy("cell").agg(F.percentile_approx("distance", CORE).alias("border"))
         sums = (
             near.join(border, "cell")
@@ -168,15 +174,18 @@ def robust_distances(rows: DataFrame, floors: list[float], least_rows: int = LEA
     )
 
 
+def _language_cell() -> Column:
+    return F.concat(F.lit("language "), F.to_json(F.struct("lang")))
+
+
 def _cells(usable: DataFrame) -> DataFrame:
-    """The cell of each language and source; small ones share a cell."""
-    kinds = usable.groupBy("kind", "lang", "source").count()
-    small = F.sum(F.when(F.col("count") < LEAST_ROWS, F.col("count"))).over(Window.partitionBy("lang"))
-    return kinds.withColumn("small", small).select(
+    """The cell by which each language and source is judged."""
+    kinds = usable.groupBy("kind", "lang").count()
+    return kinds.withColumn("in_language", F.sum("count").over(Window.partitionBy("lang"))).select(
         "kind",
         F.when(F.col("count") >= LEAST_ROWS, F.col("kind"))
-        .when(F.col("small") >= LEAST_ROWS, F.to_json(F.struct("lang")))
-        .otherwise("{}")
+        .when(F.col("in_language") >= LEAST_ROWS, _language_cell())
+        .otherwise(ALL)
         .alias("cell"),
     )
 
@@ -196,13 +205,19 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     )
     usable = rows.where("NOT base_failed")
     measures = F.array(*(F.expr(e).cast("double") for e, _ in MEASURES.values())).alias("measures")
+    cells = stored(_cells(usable))
+    examples = stored(
+        usable.select(F.explode(F.array("kind", _language_cell(), F.lit(ALL))).alias("cell"), measures).join(
+            cells.select("cell").distinct(), "cell", "left_semi"
+        )
+    )
     placed = stored(
-        usable.join(_cells(usable), "kind")
+        usable.join(cells, "kind")
         .select("doc_id", *STATISTICS, "base_failed", "cell", measures)
         .unionByName(rows.where("base_failed").select("doc_id", *STATISTICS, "base_failed"), allowMissingColumns=True)
     )
     weight = F.col("n_words") / (F.col("n_words") + SHORT_WORDS)
-    judged = robust_distances(placed, [floor for _, floor in MEASURES.values()])
+    judged = robust_distances(placed, [floor for _, floor in MEASURES.values()], examples=examples)
     return judged.withColumn("distance", F.col("distance") * weight).withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)
     )

@@ -67,6 +67,24 @@ def test_verdicts_over_odd_rows(spark):
     assert judge_quality(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_repetition_and_rare_kinds_are_judged(spark):
+    """All texts are made up."""
+    pick = random.Random(5)
+    usual = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("am", "est", "ol", "unter", "irk")]
+
+    def lines(count):
+        return [" ".join(pick.choices(usual, k=12)) for _ in range(count)]
+
+    rows = [(i, "\n".join(lines(pick.randint(5, 25))), "en", "web") for i in range(600)]
+    repeated = "\n".join(f"{line}\n{usual[0]} {usual[1]}" for line in lines(20))
+    symbols = " ".join(w + "***" for w in pick.choices(usual, k=200))
+    odd = [(1000, repeated, "en", "web"), (1001, symbols, "qq", "rare"), (1002, symbols, "en", "rare"), (1003, symbols, None, None)]
+    rare = [(1004, rows[0][1], "qq", "rare"), (1005, rows[1][1], "en", "rare"), (1006, rows[2][1], None, None)]
+    found = judge_quality(spark.createDataFrame(rows + odd + rare, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.collect() if not r.kept} == {1000, 1001, 1002, 1003}
+    assert found.where("base_failed OR distance IS NULL").count() == 0
+
+
 def test_core_widening_of_a_line_is_known():
     # The middle three quarters of a standard normal variable have a variance of 0.3684.
     assert abs(quality._core_widening(1) - 1 / 0.3684) < 0.02
