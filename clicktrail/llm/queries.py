@@ -5,7 +5,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import languages, mixing, pieces, quality, repeats, secret_scan, sharding, simhash, vectors
+from clicktrail.llm import (
+    byte_pairs,
+    languages,
+    manifest,
+    mixing,
+    pieces,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    vectors,
+    whitening,
+)
+from clicktrail.llm.token_counts import read_ranks
 from clicktrail.sources.tables import table_path
 
 
@@ -135,3 +149,79 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     the mix, and the document's place in the whole order.
     """
     return mixing.mix_sources(_table(spark, folder, "documents").select("doc_id", "source"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document to byte-level BPE ids and decode them again.
+
+    Returns doc_id, n_tokens and SHA-256 digests of the ids (decimal, joined by commas)
+    and of the decoded bytes.
+    """
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    coded = _table(spark, folder, "documents").select(
+        "doc_id", byte_pairs.encode_byte_pairs(F.col("text"), ranks).alias("ids")
+    )
+    decoded = coded.select("doc_id", "ids", byte_pairs.decode_byte_pairs(F.col("ids"), ranks).alias("decoded"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest every document into a Merkle tree, and check texts against it that lost their line breaks.
+
+    The trees go by source and doc_id.  Half of the documents, by a hash of their ids, are
+    checked without the line breaks of their texts.  Returns doc_id, leaf, subroot, root, the
+    digest of the proof, the root that the checked text leads to, and whether it is the right one.
+    """
+    docs = _table(spark, folder, "documents")
+
+    def leaf(text: Column) -> Column:
+        return manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), leaf(text).alias("checked"))
+    found = manifest.merkle_manifest(leaves, "leaf", "source", "doc_id")
+    folded = found.withColumn("folded_root", manifest.fold_proof(F.col("checked"), F.col("proof")))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.digest(manifest.siblings(F.col("proof"))).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all complete embeddings, rounded down to 64ths, to at most 32 components.
+
+    One row is returned for each vector and component, numbered from 1 by falling variance.
+    """
+    rows = whitening.complete_vectors(_table(spark, folder, "embeddings"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = rows.select("vec_id", whole.alias("vector"))
+    fit = whitening.fit_whitening(rows)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fit is None:
+        return spark.createDataFrame([], columns)
+    error = whitening.identity_error(rows, fit)
+    found = rows.select(
+        "vec_id",
+        whitening.deviation(F.col("vector"), fit).alias("deviation"),
+        F.posexplode(whitening.whiten(F.col("vector"), fit)).alias("place", "whitened"),
+    )
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(fit.explained.tolist())[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
