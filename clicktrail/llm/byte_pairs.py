@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -31,13 +33,34 @@ NO_PAIR = np.iinfo(np.int32).max
 TABLE_SIZE = 200_000
 LONGEST_KEPT = 64
 # Cells of a matrix, and the bytes from which on a pre-token is merged by itself.
-CELLS = 1 << 20
+CELLS = 1 << 18
 LONG = 1024
 # Characters that are cut into pre-tokens at a time.
 CHUNK = 1 << 20
 _CUT = regex.compile(r"(?<=\S) (?=\S)")  # no pre-token goes on past a single blank
 
 
+def _ranges(kind: str) -> str:
+    """The characters of a kind up to U+FFFF, as ranges for a character class."""
+    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    return "".join(f"\\u{ord(m[0]):04x}-\\u{ord(m[-1]):04x}" for m in regex.findall(f"{kind}+", points))
+
+
+@cache
+def _splitters() -> tuple[Callable, Callable]:
+    """PATTERN for all texts, and twice as fast for those without characters above U+FFFF."""
+    letters, numbers, blanks = map(_ranges, (r"\p{L}", r"\p{N}", r"\s"))
+    plain = PATTERN.replace(r"[^\s\p{L}\p{N}]", f"[^{blanks}{letters}{numbers}]")
+    for kind, ranges in ((r"\p{L}", letters), (r"\p{N}", numbers), (r"\s", blanks)):
+        plain = plain.replace(kind, f"[{ranges}]")
+    return regex.compile(PATTERN).findall, re.compile(plain.replace(r"\S", f"[^{blanks}]")).findall
+
+
+def pre_tokens(text: str) -> list[str]:
+    """The text cut by PATTERN, as regex does it."""
+    return _splitters()[text.isascii() or max(text) <= "\uffff"](text)
+
+
 class PairTable:
     """Which token two neighbouring tokens merge to: a hash table with linear probing."""
 
@@ -79,51 +102,56 @@ class PairTable:
         return found.reshape(left.shape)
 
 
+@cache
+def token_bytes(ranks: bytes) -> list[bytes]:
+    """What each id of a vocabulary stands for."""
+    lines = [line.split() for line in ranks.splitlines() if line]
+    tokens = [b""] * (1 + max(int(rank) for _, rank in lines))
+    for token, rank in lines:
+        tokens[int(rank)] = base64.b64decode(token)
+    return tokens
+
+
+def decode(ids: np.ndarray, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
 class PairCodec:
-    """Encodes and decodes texts with a vocabulary of tokens and their ranks."""
-
-    def __init__(self, ranks: bytes, pattern: str = PATTERN, table_size: int = TABLE_SIZE):
-        lines = (line.split() for line in ranks.splitlines() if line)
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = [b""] * (max(self.ids.values()) + 1)
-        for token, i in self.ids.items():
-            self.tokens[i] = token
+    """Encodes texts with a vocabulary of tokens and their ranks."""
+
+    def __init__(self, ranks: bytes, table_size: int = TABLE_SIZE):
+        self.tokens = token_bytes(ranks)
+        self.ids = {token: i for i, token in enumerate(self.tokens) if token}
         self.padding = len(self.tokens)
         self.bytes = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
-        pairs = [
-            (left, right, i)
-            for token, i in self.ids.items()
+        pairs = (
+            i
+            for token, merged in self.ids.items()
             for cut in range(1, len(token))
             if (left := self.ids.get(token[:cut])) is not None and (right := self.ids.get(token[cut:])) is not None
-        ]
-        self.pairs = PairTable(*np.array(pairs, np.int32).reshape(-1, 3).T)
-        self.split = regex.compile(pattern).findall
+            for i in (left, right, merged)
+        )
+        self.pairs = PairTable(*np.fromiter(pairs, np.int32).reshape(-1, 3).T)
         self.table_size = table_size
         self.table: dict[str, bytes] = {}
 
-    def _merge_rows(self, rows: np.ndarray) -> list[bytes]:
-        """The ids that each row of padded byte ids merges to."""
-        done: list[bytes] = [b""] * len(rows)
+    def _merge_rows(self, rows: np.ndarray) -> np.ndarray:
+        """The ids that each row of padded byte ids merges to, padded as well."""
+        done = np.full(rows.shape, self.padding, np.int32)
         names = np.arange(len(rows))
         ranks = self.pairs.find(rows[:, :-1], rows[:, 1:])
-        while len(rows):
-            each = np.arange(len(rows))
-            at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(rows), np.int64)
-            lowest = ranks[each, at] if ranks.shape[1] else np.full(len(rows), NO_PAIR)
+        while ranks.size:
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(rows)), at]
             if (ended := lowest == NO_PAIR).any():
-                sizes = (rows[ended] != self.padding).sum(axis=1).tolist()
-                for name, row, size in zip(names[ended].tolist(), rows[ended], sizes):
-                    done[name] = row[:size].tobytes()
+                done[names[ended], : rows.shape[1]] = rows[ended]
                 rows, ranks, names, at, lowest = (x[~ended] for x in (rows, ranks, names, at, lowest))
-                each = np.arange(len(rows))
-            if not len(rows):
-                break
-            rows[each, at] = lowest
-            rows = _without(rows, at + 1)
-            ranks = _without(ranks, at)
+            rows[np.arange(len(rows)), at] = lowest
+            rows, ranks = _without(rows, at + 1), _without(ranks, at)
             for place in (at - 1, at):
                 i = np.flatnonzero((place >= 0) & (place < ranks.shape[1]))
                 ranks[i, place[i]] = self.pairs.find(rows[i, place[i]], rows[i, place[i] + 1])
+        done[names, : rows.shape[1]] = rows
         return done
 
     def _merge_long(self, word: bytes) -> bytes:
@@ -155,29 +183,31 @@ class PairCodec:
 
     def _merged(self, words: list[str]) -> dict[str, bytes]:
         """The ids of distinct pre-tokens as 32-bit integers."""
-        found: dict[str, bytes] = {}
-        buckets: dict[int, list[tuple[str, bytes]]] = {}
-        for word in words:
-            raw = word.encode()
-            if (known := self.ids.get(raw)) is not None:
-                found[word] = known.to_bytes(4, "little")
-            elif len(raw) >= LONG:
-                found[word] = self._merge_long(raw)
-            else:
-                buckets.setdefault((len(raw) - 1).bit_length(), []).append((word, raw))
-        for bits, bucket in buckets.items():
-            step = CELLS >> bits
-            for start in range(0, len(bucket), step):
-                part = bucket[start : start + step]
-                width = max(len(raw) for _, raw in part)
-                raws = np.frombuffer(b"".join(raw.ljust(width, b"\0") for _, raw in part), np.uint8)
-                rows = self.bytes[raws].reshape(len(part), width)
-                rows[np.arange(width) >= np.array([len(raw) for _, raw in part])[:, None]] = self.padding
-                found.update(zip((word for word, _ in part), self._merge_rows(rows)))
+        raws = [word.encode() for word in words]
+        known = list(map(self.ids.get, raws))
+        found = {word: i.to_bytes(4, "little") for word, i in zip(words, known) if i is not None}
+        rest = np.flatnonzero([i is None for i in known])
+        sizes = np.array([len(raws[i]) for i in rest.tolist()], np.int64)
+        for i in rest[sizes >= LONG].tolist():
+            found[words[i]] = self._merge_long(raws[i])
+        # Widths of all multiples of 4 at first, and then ever further apart.
+        widths = np.maximum(4, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64) - 2)
+        buckets = -(-sizes // widths) * widths
+        for width in np.unique(buckets[sizes < LONG]).tolist():
+            bucket = rest[(buckets == width) & (sizes < LONG)]
+            for start in range(0, len(bucket), CELLS // width):
+                part = bucket[start : start + CELLS // width].tolist()
+                lengths = np.array([len(raws[i]) for i in part])
+                rows = np.full((len(part), width), self.padding, np.int32)
+                rows[np.arange(width) < lengths[:, None]] = self.bytes[np.frombuffer(b"".join(raws[i] for i in part), np.uint8)]
+                merged = self._merge_rows(rows)
+                used = merged != self.padding
+                ids, ends = merged[used].tobytes(), (4 * used.sum(axis=1).cumsum()).tolist()
+                found.update((words[i], ids[a:b]) for i, a, b in zip(part, [0, *ends], ends))
         return found
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self.split(text) for text in texts]
+        cut = [pre_tokens(text) for text in texts]
         words = set().union(*cut)
         fresh = [w for w in words if w not in self.table]
         if len(self.table) + len(fresh) > self.table_size:
@@ -196,15 +226,10 @@ class PairCodec:
         coded = (ids for chunk in _chunks(p for own in parts for p in own) for ids in self._encode(chunk))
         return [b"".join(islice(coded, len(own))) for own in parts]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
-
 
 def _without(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The rows with one cell left out of each."""
-    keep = np.ones(rows.shape, bool)
-    keep[np.arange(len(rows)), at] = False
-    return rows[keep].reshape(len(rows), rows.shape[1] - 1)
+    return np.where(np.arange(rows.shape[1] - 1) < at[:, None], rows[:, :-1], rows[:, 1:])
 
 
 def _pieces(text: str) -> Iterator[str]:
@@ -242,7 +267,8 @@ def _codec(ranks: bytes) -> PairCodec:
 def encode_byte_pairs(text: Column, ranks: bytes) -> Column:
     """Ids of each text as array<int>, without special tokens; a null text has none.
 
-    `ranks` is a vocabulary file's content (see token_counts.read_ranks).
+    `ranks` is a vocabulary file's content (see token_counts.read_ranks).  Texts are encoded
+    once, however often a query uses the result.
     """
 
     @F.arrow_udf(ArrayType(IntegerType()))
@@ -251,7 +277,7 @@ def encode_byte_pairs(text: Column, ranks: bytes) -> Column:
         offsets = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
-    return encode(text)
+    return encode.asNondeterministic()(text)  # or Spark would encode again for decode_byte_pairs
 
 
 def decode_byte_pairs(ids: Column, ranks: bytes) -> Column:
@@ -261,10 +287,10 @@ def decode_byte_pairs(ids: Column, ranks: bytes) -> Column:
     """
 
     @F.arrow_udf(BinaryType())
-    def decode(arrays: pa.Array) -> pa.Array:
-        codec = _codec(ranks)
+    def compute(arrays: pa.Array) -> pa.Array:
+        tokens = token_bytes(ranks)
         arrays = arrays.fill_null([]) if arrays.null_count else arrays
         values, at = arrays.values.to_numpy(zero_copy_only=False), arrays.offsets.to_numpy()
-        return pa.array([codec.decode(values[a:b]) for a, b in zip(at[:-1], at[1:])], pa.binary())
+        return pa.array([decode(values[a:b], tokens) for a, b in zip(at[:-1], at[1:])], pa.binary())
 
-    return decode(ids)
+    return compute(ids)

@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def test_ids_equal_the_library(codec, library):
     texts += ["".join(map(chr, (pick.choice([pick.randrange(1, 0x500), pick.randrange(0x4E00, 0x9000)]) for _ in range(60)))) for _ in range(300)]
     for text, ids in zip(texts, codec.encode(texts)):
         assert listed(ids) == library.encode_ordinary(text), repr(text)
-        assert codec.decode(np.frombuffer(ids, np.int32)) == text.encode()
+        assert byte_pairs.decode(np.frombuffer(ids, np.int32), codec.tokens) == text.encode()
 
 
 def test_long_words_and_long_texts(codec, library, monkeypatch):
@@ -52,7 +53,16 @@ def test_long_and_short_words_merge_alike(codec):
     for _ in range(200):
         word = "".join(pick.choices("abcdeinorst", k=pick.randint(2, 90))).encode()
         rows = codec.bytes[np.frombuffer(word, np.uint8)][None]
-        assert codec._merge_rows(rows) == [codec._merge_long(word)]
+        merged = codec._merge_rows(rows)
+        assert merged[merged != codec.padding].tobytes() == codec._merge_long(word)
+
+
+def test_texts_are_cut_alike_with_and_without_characters_of_higher_planes():
+    cut = regex.compile(PATTERN).findall
+    points = [*range(0xD800), *range(0xE000, 0x10000)]
+    for text in ("".join(f"a{c}1 {c}{c}\n{c}b" for c in map(chr, points[i : i + 256])) for i in range(0, len(points), 256)):
+        assert byte_pairs.pre_tokens(text) == cut(text)
+        assert byte_pairs.pre_tokens(text + "𝒳") == cut(text + "𝒳")
 
 
 def test_columns_over_odd_rows(spark, library):
