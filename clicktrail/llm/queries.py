@@ -211,10 +211,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     if fit is None:
         return spark.createDataFrame([], columns)
     error = whitening.identity_error(rows, fit)
-    found = rows.select(
-        "vec_id",
-        whitening.deviation(F.col("vector"), fit).alias("deviation"),
-        F.posexplode(whitening.whiten(F.col("vector"), fit)).alias("place", "whitened"),
+    # Apart from the explode, after which it would be computed for every component.
+    far = rows.select("vec_id", "vector", whitening.deviation(F.col("vector"), fit).alias("deviation"))
+    found = far.select(
+        "vec_id", "deviation", F.posexplode(whitening.whiten(F.col("vector"), fit)).alias("place", "whitened")
     )
     return found.select(
         "vec_id",
