@@ -7,7 +7,7 @@ same rate, which weighs old history down by volume.  The cap is applied after
 every day, so the fold is order-dependent.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.rates import click_through_rate, float_rate, float_text, is_servable, six_decimals
@@ -64,6 +64,25 @@ def cap_exposure(counts: DataFrame, cap: float = SHOW_CAP, remain_mode: str = "r
     )
 
 
+def sum_or_null(a: Column, b: Column) -> Column:
+    """a + b skipping nulls; null only when both are null (SQL sum of two values)."""
+    return F.when(a.isNull() & b.isNull(), F.lit(None).cast("double")).otherwise(
+        F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0))
+    )
+
+
+def capped_values(shows: Column, clicks: Column, remains: Column, cap: float, remain_mode: str = "rate") -> Column:
+    """The cap of cap_exposure on one pair's values, as a struct; null without a show count."""
+    over = shows > F.lit(cap)
+    remain_over = remains / shows * F.lit(cap) if remain_mode == "scaled" else remains / shows
+    capped = F.struct(
+        F.when(over, F.lit(cap)).otherwise(shows).alias("numshow"),
+        F.when(over, clicks / shows * F.lit(cap)).otherwise(clicks).alias("numclick"),
+        F.when(over, remain_over).otherwise(remains).alias("numremain"),
+    )
+    return F.when(shows.isNull(), F.lit(None)).otherwise(capped)
+
+
 def with_click_through_rate(counts: DataFrame) -> DataFrame:
     """Add ctr = numclick / numshow, with no smoothing or minimum support."""
     return counts.select(
@@ -84,12 +103,15 @@ def serving_entries(snapshot: DataFrame) -> DataFrame:
     ).where(is_servable(F.col("_rate"))).select("key", "field", float_text(F.col("_rate")).alias("value"))
 
 
-def merged_term_counts(snapshot: DataFrame, prefix: str = "") -> DataFrame:
-    """Counts summed over all spellings of a term: searchterm is `prefix` and the folded term."""
+def merged_term_counts(snapshot: DataFrame, prefix: str = "", per: tuple[str, ...] = ()) -> DataFrame:
+    """Counts summed over all spellings of a term: searchterm is `prefix` and the folded term.
+
+    They are summed within each value of the columns `per`.
+    """
     usable = snapshot.where("searchterm IS NOT NULL AND numshow IS NOT NULL AND numclick IS NOT NULL")
     # The fold runs in Python, so once for each distinct term.
     terms = usable.select("searchterm").distinct().withColumn("folded", folded_term(F.col("searchterm")))
-    return usable.join(terms, "searchterm").groupBy(F.concat(F.lit(prefix), "folded").alias("searchterm"), "gameid").agg(
+    return usable.join(terms, "searchterm").groupBy(*per, F.concat(F.lit(prefix), "folded").alias("searchterm"), "gameid").agg(
         F.sum("numshow").alias("numshow"), F.sum("numclick").alias("numclick")
     )
 

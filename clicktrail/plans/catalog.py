@@ -6,9 +6,8 @@ whatever database these say.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clicktrail.functions.datekeys import shift_day, snapshot_of
 from clicktrail.operators.attribution import attribute_results
@@ -16,7 +15,13 @@ from clicktrail.operators.counts import cap_exposure, daily_counts, merge_counts
 from clicktrail.operators.impressions import normalize_impressions
 from clicktrail.plans.jobs import MissingSnapshotError
 from clicktrail.schemas import ATTRIBUTED, COUNTS, IMPRESSIONS
-from clicktrail.sources.workspace import shared_root
+from clicktrail.sources.named_tables import (
+    create_table,
+    drop_partitions,
+    list_partition,
+    partition_keys,
+    put_partition,
+)
 
 
 @dataclass(frozen=True)
@@ -32,46 +37,35 @@ class CtrTables:
     def create(self, spark: SparkSession) -> None:
         """Create the tables that don't exist, with their fixed schemas."""
         for name, schema in ((self.impressions, IMPRESSIONS), (self.attributed, ATTRIBUTED), (self.counts, COUNTS)):
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (datekey)")
+            create_table(spark, name, schema, "datekey")
 
 
-def add_rows(rows: DataFrame, table: str, schema: T.StructType) -> None:
-    """Add rows to a table, each to the partition of its datekey."""
-    rows.select(*schema.names).write.insertInto(table)
-
-
-def replace_partition(rows: DataFrame, table: str, schema: T.StructType, key: str) -> None:
-    """Make `rows` the only rows of partition `key`; other partitions stay."""
-    columns = [F.col(f.name).cast(f.dataType) for f in schema if f.name != "datekey"]
-    shared_root(rows.sparkSession)
-    # Stored first, since a table can't be replaced while the rows are still read from it.
-    stored = rows.select(*columns).checkpoint()
-    rows.sparkSession.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (datekey = '{key}') SELECT * FROM {{stored}}", stored=stored
-    )
-
-
-def _partitions(spark: SparkSession, table: str) -> list[str]:
-    return sorted(r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+def _check_history(spark: SparkSession, day: str, tables: CtrTables) -> None:
+    """Raise if an earlier day was begun but the snapshot of the day before is missing."""
+    keys, previous = partition_keys(spark, tables.counts), snapshot_of(shift_day(day, -1))
+    begun = [k for k in keys if k.removeprefix("sum_") < day]
+    if begun and previous not in keys:
+        raise MissingSnapshotError(f"snapshot {previous} is missing but {begun[-1]} exists")
 
 
 def cumulative_ctr_job(spark: SparkSession, day: str, tables: CtrTables, store_attributed: bool = True) -> None:
     """Count one day's impressions and fold them into the running totals, by table names.
 
-    Replaces partition `day` of the counts, its snapshot and, if wanted, its attributed rows.
+    Replaces partition `day` of the counts, its snapshot and, if wanted, its attributed rows;
+    later snapshots stay as they are.  While the job runs, the day is listed but has no
+    snapshot.  So if it stops, the next day's job fails instead of losing history, until this
+    day has been run again.
     """
-    previous = snapshot_of(shift_day(day, -1))
-    older = [k for k in _partitions(spark, tables.counts) if k.startswith("sum_") and k < previous]
-    if older and previous not in _partitions(spark, tables.counts):
-        raise MissingSnapshotError(f"snapshot {previous} is missing but {older[-1]} exists")
+    _check_history(spark, day, tables)
+    snapshot = snapshot_of(day)
+    list_partition(spark, tables.counts, "datekey", day)
+    drop_partitions(spark, tables.counts, "datekey", [snapshot])
     impressions = spark.table(tables.impressions).where(F.col("datekey") == day)
     attributed = attribute_results(normalize_impressions(impressions), materialize=True)
     if store_attributed:
-        replace_partition(attributed, tables.attributed, ATTRIBUTED, day)
+        put_partition(attributed, tables.attributed, ATTRIBUTED, "datekey", day)
         attributed = spark.table(tables.attributed).where(F.col("datekey") == day)
-    replace_partition(daily_counts(attributed), tables.counts, COUNTS, day)
+    put_partition(daily_counts(attributed), tables.counts, COUNTS, "datekey", day)
     counts = spark.table(tables.counts)
-    history, daily = (counts.where(F.col("datekey") == key) for key in (previous, day))
-    snapshot = snapshot_of(day)
-    replace_partition(cap_exposure(merge_counts(history, daily, snapshot)), tables.counts, COUNTS, snapshot)
+    history, daily = (counts.where(F.col("datekey") == key) for key in (snapshot_of(shift_day(day, -1)), day))
+    put_partition(cap_exposure(merge_counts(history, daily, snapshot)), tables.counts, COUNTS, "datekey", snapshot)

@@ -2,7 +2,7 @@
 
 Each constant is one query over the input tables registered as views under
 their names (search_impressions, search_impressions_late, ctr_counts,
-ctr_store).  Attribution is written differently from the Spark plan: each
+ctr_store, ctr_store_log).  Attribution is written differently from the Spark plan: each
 search is joined to the kept rows of its chain at or before its own position,
 and the best copy per game wins (click first, then the nearest).  The running
 totals are a recursive fold over the days.  Tests run these against the Spark
@@ -553,6 +553,58 @@ SELECT d.datekey AS day, f.searchterm, f.gameid, f.numshow, f.numclick, f.numcli
 FROM folded f JOIN days d ON f.i = d.i
 WHERE f.numshow IS NOT NULL"""
 
+COMPACTED_STORE_SQL = """
+SELECT key, field, arg_max(value, seq) AS value
+FROM (SELECT key, field, value, seq FROM ctr_store_log UNION ALL SELECT key, field, value, -1 FROM ctr_store)
+GROUP BY key, field"""
+
+ROLLED_BACK_STORE_SQL = COMPACTED_STORE_SQL.replace("ctr_store_log", "ctr_store_log WHERE snapshot < 'sum_20250610'")
+
+SNAPSHOT_AUDIT_SQL = f"""WITH expected AS ({CAPPED_COUNTS_SQL}),
+stored AS (SELECT * FROM ctr_counts WHERE datekey = 'sum_20250531')
+SELECT 'sum_20250531' AS datekey, coalesce(s.searchterm, e.searchterm) AS searchterm, coalesce(s.gameid, e.gameid) AS gameid,
+       s.numshow AS stored_numshow, e.numshow AS expected_numshow, s.numclick AS stored_numclick,
+       e.numclick AS expected_numclick, s.numremain AS stored_numremain, e.numremain AS expected_numremain
+FROM stored s FULL JOIN expected e ON s.searchterm IS NOT DISTINCT FROM e.searchterm AND s.gameid = e.gameid
+WHERE s.gameid IS NULL OR e.gameid IS NULL
+   OR (s.numshow IS NULL) <> (e.numshow IS NULL) OR abs(s.numshow - e.numshow) > 1e-9 * greatest(abs(s.numshow), abs(e.numshow))
+   OR (s.numclick IS NULL) <> (e.numclick IS NULL) OR abs(s.numclick - e.numclick) > 1e-9 * greatest(abs(s.numclick), abs(e.numclick))
+   OR (s.numremain IS NULL) <> (e.numremain IS NULL)
+   OR abs(s.numremain - e.numremain) > 1e-9 * greatest(abs(s.numremain), abs(e.numremain))"""
+
+# For every day, the store is put together anew from the upserts sent before that day's rates.
+RATE_CALIBRATION_SQL = _with("""
+SELECT d.datekey, count(*) AS results, count(r.rate) AS rated, coalesce(sum(r.rate), 0.0) AS expected_clicks,
+       CAST(coalesce(sum(CASE WHEN r.rate IS NOT NULL THEN d.click END), 0) AS BIGINT) AS clicks
+FROM deduped d LEFT JOIN rates r ON r.day = d.datekey AND r.key = d.query AND r.field = CAST(d.gameid AS VARCHAR)
+GROUP BY d.datekey""", extra=""",
+ends AS (
+    SELECT day, coalesce((SELECT min(seq) FROM ctr_store_log WHERE snapshot >= 'sum_' || day), 9223372036854775807) AS stop
+    FROM (SELECT DISTINCT datekey AS day FROM search_impressions)
+),
+served AS (
+    SELECT day, key, field, arg_max(value, seq) AS value
+    FROM (SELECT day, key, field, value, seq FROM ends JOIN ctr_store_log ON seq < stop
+          UNION ALL SELECT day, key, field, value, -1 FROM ends, ctr_store)
+    GROUP BY day, key, field
+),
+rates AS (
+    SELECT day, key, field, CAST(value AS DOUBLE) AS rate FROM served
+    WHERE regexp_full_match(value, '[0-9]+([.][0-9]+)?(E-?[0-9]+)?') AND TRY_CAST(value AS DOUBLE) BETWEEN 0 AND 1
+)""")
+
+SINGLE_DEVICE_SQL = _with("""
+SELECT p.searchterm, p.gameid, p.shows, p.clicks, t.devices, t.udid AS top_udid, t.clicks AS top_clicks,
+       p.clicks / p.shows AS ctr, (p.clicks - t.clicks) / nullif(p.shows - t.shows, 0) AS ctr_without
+FROM (SELECT searchterm, gameid, CAST(sum(numshow) AS BIGINT) AS shows, CAST(sum(numclick) AS BIGINT) AS clicks
+      FROM attributed GROUP BY searchterm, gameid) p
+JOIN (SELECT *, count(*) OVER (PARTITION BY searchterm, gameid) AS devices
+      FROM (SELECT searchterm, gameid, udid, CAST(sum(numshow) AS BIGINT) AS shows, CAST(sum(numclick) AS BIGINT) AS clicks
+            FROM attributed WHERE udid IS NOT NULL GROUP BY searchterm, gameid, udid)
+      WHERE clicks > 0
+      QUALIFY row_number() OVER (PARTITION BY searchterm, gameid ORDER BY clicks DESC, shows DESC, udid) = 1) t
+  ON p.searchterm IS NOT DISTINCT FROM t.searchterm AND p.gameid = t.gameid""")
+
 ORACLES = {
     "normalize_impressions": NORMALIZE_IMPRESSIONS_SQL,
     "quarantine_bad_impressions": QUARANTINED_ROWS_SQL,
@@ -617,4 +669,9 @@ ORACLES = {
     "stream_publish_updates": LAST_PUBLISHED_STORE_SQL,
     "stream_late_corrections": BACKFILLED_SNAPSHOT_SQL,
     "ctr_snapshot_history": SNAPSHOT_HISTORY_SQL,
+    "store_compaction": COMPACTED_STORE_SQL,
+    "rollback_publish": ROLLED_BACK_STORE_SQL,
+    "audit_snapshot_history": SNAPSHOT_AUDIT_SQL,
+    "served_rate_calibration": RATE_CALIBRATION_SQL,
+    "single_device_rates": SINGLE_DEVICE_SQL,
 }

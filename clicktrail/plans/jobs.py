@@ -16,17 +16,17 @@ one fold that carries every (term, game) through the days in order.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.datekeys import day_range, shift_day, snapshot_of
 from clicktrail.functions.timestamps import is_valid_timestamp, local_day_key, parse_timestamp
 from clicktrail.operators.attribution import Attribution
-from clicktrail.operators.counts import PAIR, SHOW_CAP, daily_counts, serving_entries
+from clicktrail.operators.counts import PAIR, SHOW_CAP, capped_values, daily_counts, serving_entries, sum_or_null
 from clicktrail.operators.impressions import BAD_TIMESTAMP, normalize_impressions, quarantine_bad_impressions
 from clicktrail.schemas import ATTRIBUTED, COUNTS, QUARANTINE, REFILED
 from clicktrail.sources.export import export_serving, read_serving
-from clicktrail.sources.kvstore import TableStore
+from clicktrail.sources.kvstore import StoreTable
 from clicktrail.sources.partitions import (
     empty,
     is_complete,
@@ -60,10 +60,6 @@ class Warehouse:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def store(self) -> str:
-        return f"{self.root}/store"
-
 
 @dataclass(frozen=True)
 class DailyOptions:
@@ -161,24 +157,6 @@ def outdate_snapshots(spark: SparkSession, first: str, wh: Warehouse) -> None:
             mark_outdated(spark, wh.counts, key)
 
 
-def _null_sum(a: Column, b: Column) -> Column:
-    """a + b skipping nulls; null only when both are null (SQL sum of two values)."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0))
-    )
-
-
-def _cap_state(s: Column, c: Column, r: Column, cap: float, remain_mode: str) -> Column:
-    over = s > F.lit(cap)
-    remain_over = r / s * F.lit(cap) if remain_mode == "scaled" else r / s
-    capped = F.struct(
-        F.when(over, F.lit(cap)).otherwise(s).alias("numshow"),
-        F.when(over, c / s * F.lit(cap)).otherwise(c).alias("numclick"),
-        F.when(over, remain_over).otherwise(r).alias("numremain"),
-    )
-    return F.when(s.isNull(), F.lit(None)).otherwise(capped)
-
-
 _STATE = "struct<numshow:double,numclick:double,numremain:double>"
 
 
@@ -219,8 +197,8 @@ def fold_range(
 
     def step(acc, item):
         prev, x = acc["state"], item["v"]
-        merged = [_null_sum(prev[v], x[v]) for v in values]
-        state = F.when(item["i"] == 0, x).otherwise(_cap_state(*merged, cap, remain_mode))
+        merged = [sum_or_null(prev[v], x[v]) for v in values]
+        state = F.when(item["i"] == 0, x).otherwise(capped_values(*merged, cap, remain_mode))
         changed = F.struct(item["i"].alias("i"), state.alias("v"))
         out = F.when(item["i"] == 0, acc["out"]).otherwise(F.array_append(acc["out"], changed))
         return F.struct(state.alias("state"), out.alias("out"))
@@ -394,7 +372,7 @@ def refile_impressions(spark: SparkSession, impressions: DataFrame, root: str) -
 def publish_ctr_job(
     spark: SparkSession,
     snapshot: DataFrame,
-    store: TableStore,
+    store: StoreTable,
 ) -> DataFrame:
     """Upsert a snapshot's non-zero rates into the store; return the store's contents."""
     store.publish(serving_entries(snapshot))

@@ -10,12 +10,13 @@ stored, read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.functions.datekeys import snapshot_of
+from clicktrail.functions.datekeys import shift_day, snapshot_of
 from clicktrail.functions.rates import click_through_rate as rate
 from clicktrail.functions.timestamps import is_valid_timestamp
 from clicktrail.operators import counts as C
 from clicktrail.operators import reports as R
 from clicktrail.operators import predictor as PR
+from clicktrail.operators import serving as SV
 from clicktrail.operators import sketches as S
 from clicktrail.operators.attribution import Attribution
 from clicktrail.operators.backtest import ranking_accuracy
@@ -27,13 +28,14 @@ from clicktrail.operators.impressions import dedupe_impressions as flat_deduped
 from clicktrail.operators.impressions import normalize_impressions as typed_rows
 from clicktrail.operators.impressions import quarantine_bad_impressions as rejected_rows
 from clicktrail.plans import jobs as J
-from clicktrail.plans.catalog import CtrTables, add_rows
+from clicktrail.plans.catalog import CtrTables
 from clicktrail.plans.catalog import cumulative_ctr_job as run_on_tables
 from clicktrail.schemas import COUNTS, IMPRESSIONS, QUARANTINE
 from clicktrail.sources import partitions as P
-from clicktrail.sources.kvstore import TableStore
+from clicktrail.sources.kvstore import StoreTable
 from clicktrail.sources.kvstore import store_drift as drift
 from clicktrail.sources.kvstore import store_validation as validate_store
+from clicktrail.sources.named_tables import add_rows, new_database
 from clicktrail.sources.tables import read_table, table_path
 from clicktrail.sources.workspace import new_work_dir
 from clicktrail.streaming import jobs as SJ
@@ -68,6 +70,13 @@ def _snapshot(spark, folder, key):
     return read_table(spark, folder, "ctr_counts").where(F.col("datekey") == key)
 
 
+def _store(spark, folder) -> StoreTable:
+    """A store of its own with the contents of ctr_store."""
+    store = StoreTable(spark, f"{new_database(spark, 'store')}.ctr_store").create()
+    store.load(read_table(spark, folder, "ctr_store"))
+    return store
+
+
 def _seeded_warehouse(spark, name) -> J.Warehouse:
     return J.Warehouse(new_work_dir(spark, name))
 
@@ -347,8 +356,7 @@ def uncapped_vs_capped_ctr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_ctr_job(spark: SparkSession, folder: str, snapshot: str = SEED_SNAPSHOT) -> DataFrame:
-    store = TableStore(spark, new_work_dir(spark, "store"))
-    store.load(read_table(spark, folder, "ctr_store"))
+    store = _store(spark, folder)
     return J.publish_ctr_job(spark, _snapshot(spark, folder, snapshot), store)
 
 
@@ -362,9 +370,8 @@ def export_serving_files(spark: SparkSession, folder: str, snapshot: str = SEED_
 
 
 def store_compaction(spark: SparkSession, folder: str, arriving: str = "sum_20250614") -> DataFrame:
-    """Fold the store's upsert log into a new base, with the upserts of one snapshot arriving meanwhile."""
-    store = TableStore(spark, new_work_dir(spark, "compaction"))
-    store.load(read_table(spark, folder, "ctr_store"))
+    """Fold the store's upsert log into one batch, with the upserts of one snapshot arriving meanwhile."""
+    store = _store(spark, folder)
     log = read_table(spark, folder, "ctr_store_log")
     arrives = F.col("snapshot").eqNullSafe(arriving)
     store.append(log.where(~arrives))
@@ -374,12 +381,47 @@ def store_compaction(spark: SparkSession, folder: str, arriving: str = "sum_2025
     return store.read()
 
 
+def rollback_publish(spark: SparkSession, folder: str, snapshot: str = "sum_20250610") -> DataFrame:
+    """Take the rates of a faulty snapshot and all later ones back out of the store."""
+    store = _store(spark, folder)
+    store.append(read_table(spark, folder, "ctr_store_log"))
+    store.roll_back(snapshot)
+    return store.read()
+
+
+def expire_store_entries(spark: SparkSession, folder: str, last: str = LAST_DAY, days: int = 14) -> DataFrame:
+    """Entries of the store that no snapshot of the last `days` days would publish."""
+    store, log = _store(spark, folder), read_table(spark, folder, "ctr_store_log")
+    store.append(log)
+    wh = _seeded_warehouse(spark, "expiry")
+    _seed(spark, folder, wh)
+    J.cumulative_ctr_range(spark, _impressions(spark, folder), FIRST_DAY, last, wh)
+    keys = [snapshot_of(d) for d in J.day_range(shift_day(last, 1 - days), last)]
+    snapshots = P.scan_table(spark, wh.counts, COUNTS).where(F.col("datekey").isin(keys))
+    return SV.unpublished_entries(store.read(), snapshots, log.where(F.col("snapshot").isin(keys)), "norm:")
+
+
+def audit_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored running totals that don't follow from the snapshot before them and the days between."""
+    return SV.audit_snapshot_history(read_table(spark, folder, "ctr_counts"))
+
+
+def served_rate_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the shown results with a rate in the store at that time, and whether it foretold their clicks."""
+    store, log = (read_table(spark, folder, name) for name in ("ctr_store", "ctr_store_log"))
+    return SV.served_rate_calibration(dedupe_impressions(spark, folder), store, log)
+
+
+def single_device_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributed rates with and without each pair's most active device."""
+    return SV.single_device_rates(_attribution(spark, folder).attributed)
+
+
 def publish_merged_terms(
     spark: SparkSession, folder: str, snapshot: str = SEED_SNAPSHOT, prefix: str = "norm:"
 ) -> DataFrame:
     """Publish one rate per game for all spellings of a term, beside the exact terms."""
-    store = TableStore(spark, new_work_dir(spark, "store"))
-    store.load(read_table(spark, folder, "ctr_store"))
+    store = _store(spark, folder)
     return J.publish_ctr_job(spark, C.merged_term_counts(_snapshot(spark, folder, snapshot), prefix), store)
 
 
@@ -414,10 +456,7 @@ def ranking_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def ctr_tables_run(spark: SparkSession, folder: str, store_attributed: bool = True) -> DataFrame:
     """Run the cumulative job for every log day on tables of a fresh catalog database."""
-    root = new_work_dir(spark, "tables")
-    database = "ctr_" + root.rpartition("-")[2]
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}'")
-    tables = CtrTables.within(database)
+    tables = CtrTables.within(new_database(spark, "ctr"))
     tables.create(spark)
     add_rows(_impressions(spark, folder), tables.impressions, IMPRESSIONS)
     add_rows(read_table(spark, folder, "ctr_counts"), tables.counts, COUNTS)
@@ -456,8 +495,7 @@ def stream_publish_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the log's days one after the other and publish each snapshot once it is stored."""
     wh = _seeded_warehouse(spark, "stream-publish")
     _seed(spark, folder, wh)
-    store = TableStore(spark, wh.store)
-    store.load(read_table(spark, folder, "ctr_store"))
+    store = _store(spark, folder)
     days = J.day_range(FIRST_DAY, LAST_DAY)
     J.run_days(spark, _impressions(spark, folder), days, wh)
     for day in days:
@@ -470,8 +508,7 @@ def stream_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Regular and late rows streamed in together; every day is published, then corrected."""
     wh = _seeded_warehouse(spark, "stream-late")
     _seed(spark, folder, wh)
-    store = TableStore(spark, wh.store)
-    store.load(read_table(spark, folder, "ctr_store"))
+    store = _store(spark, folder)
     regular, late = _stream(spark, folder), _stream(spark, folder, "search_impressions_late")
     return SJ.stream_late_corrections(spark, regular, late, wh, FIRST_DAY, LAST_DAY, store, f"{wh.root}/checkpoint")
 

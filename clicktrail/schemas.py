@@ -42,15 +42,15 @@ SERVING = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-# Contents and upserts of the key-value store, in the order of seq.
-LOGGED = T.StructType([*SERVING.fields, T.StructField("seq", T.LongType())])
-
 STORE_LOG = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("snapshot", T.StringType()),
     *SERVING.fields,
 ])
 
+# The log as the store keeps it, in batches.
+UPSERTS = T.StructType([*STORE_LOG.fields, T.StructField("batch", T.StringType())])
+
 REFILED = T.StructType([*IMPRESSIONS.fields, T.StructField("filed_under", T.StringType())])
 
 TABLES = {

@@ -43,12 +43,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in `path`; none if it doesn't exist."""
-    fs, jpath = _fs(spark, path)
-    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()] if fs.exists(jpath) else []
-
-
 def is_complete(spark: SparkSession, table_root: str, key: str) -> bool:
     """True when partition `key` exists, its write finished and it isn't outdated."""
     fs, marker = _fs(spark, f"{partition_path(table_root, key)}/{SUCCESS_MARKER}")

@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ("search_impressions", "search_impressions_late", "ctr_counts", "ctr_store")
+TABLES = ("search_impressions", "search_impressions_late", "ctr_counts", "ctr_store", "ctr_store_log")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

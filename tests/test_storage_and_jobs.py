@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 from clicktrail.functions.datekeys import snapshot_of
 from clicktrail.plans import jobs as J
 from clicktrail.schemas import COUNTS, SERVING
+from clicktrail.sources import kvstore
 from clicktrail.sources import partitions as P
 from clicktrail.sources.export import export_serving, read_serving
-from clicktrail.sources.kvstore import TableStore, publish_entries
+from clicktrail.sources.kvstore import StoreTable, publish_entries
+from clicktrail.sources.named_tables import new_database
 from clicktrail.sources.tables import read_table
 
 
-LOG = "seq long, key string, field string, value string"
+LOG = "seq long, snapshot string, key string, field string, value string"
+
+
+def _new_store(spark):
+    return StoreTable(spark, f"{new_database(spark, 'store')}.entries").create()
 
 
 def _rows(df):
@@ -80,7 +86,7 @@ def test_resume_replaces_partial_partitions(spark, sf001):
 
 
 def test_store_upserts_and_never_deletes(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store = _new_store(spark)
     assert store.read().count() == 0
     store.load(spark.createDataFrame([("k", "1", "0.5"), ("k", "2", "0.25")], SERVING))
     entries = spark.createDataFrame([("k", "1", "0.75"), ("j", "3", "1.0")], SERVING)
@@ -88,27 +94,62 @@ def test_store_upserts_and_never_deletes(spark):
     once = _rows(store.read())
     store.publish(entries)
     assert _rows(store.read()) == once == [("j", "3", "1.0"), ("k", "1", "0.75"), ("k", "2", "0.25")]
-    store.load(spark.createDataFrame([("k", "1", "0.1")], SERVING))
-    assert _rows(store.read()) == [("k", "1", "0.1")]
 
 
 def test_compaction_keeps_what_readers_see(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store = _new_store(spark)
     store.load(spark.createDataFrame([("a", "1", "old"), ("b", "1", "base")], SERVING))
-    store.append(spark.createDataFrame([(7, "a", "1", "seven"), (7, "a", "1", "seven"), (3, "c", "1", "NaN")], LOG))
+    store.append(spark.createDataFrame([(7, "s", "a", "1", "seven"), (7, "s", "a", "1", "seven"), (3, "s", "c", "1", "NaN")], LOG))
     listed = store.batches()
     # Arrives while the log is folded, one of its upserts from before those already logged.
-    store.append(spark.createDataFrame([(5, "a", "1", "late"), (9, "c", "1", "nine")], LOG))
+    store.append(spark.createDataFrame([(5, "s", "a", "1", "late"), (9, "s", "c", "1", "nine")], LOG))
     before = _rows(store.read())
     for _ in range(2):
         store.compact(listed)
         assert _rows(store.read()) == before == [("a", "1", "seven"), ("b", "1", "base"), ("c", "1", "nine")]
+        assert not set(listed) & set(store.batches())
         listed = store.batches()
-    assert store.batches() == []
+    assert len(listed) == 1
     store.publish(spark.createDataFrame([("a", "1", "new")], SERVING))
     assert _rows(store.read())[0] == ("a", "1", "new")
 
 
+@pytest.mark.parametrize("step", ["put_partition", "drop_partitions"])
+def test_a_stopped_compaction_changes_nothing(spark, monkeypatch, step):
+    store = _new_store(spark)
+    store.load(spark.createDataFrame([("a", "1", "old"), ("b", "1", "base")], SERVING))
+    store.append(spark.createDataFrame([(7, "s", "a", "1", "seven")], LOG))
+    before = _rows(store.read())
+
+    def stop(*args):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(kvstore, step, stop)
+        store.compact()
+    assert _rows(store.read()) == before
+    store.compact()
+    assert _rows(store.read()) == before and len(store.batches()) == 1
+
+
+def test_rollback_leaves_the_store_as_if_never_sent(spark):
+    store = _new_store(spark)
+    store.load(spark.createDataFrame([("a", "1", "base"), ("b", "1", "base")], SERVING))
+    sent = [(1, "s1", "a", "1", "one"), (2, "s3", "a", "1", "faulty"), (3, "s2", "c", "1", "three"), (4, "s4", "c", "1", "faulty"),
+            (5, "s3", "b", "1", "faulty"), (6, "s3", "new", "1", "faulty"), (7, "s3", "d", "1", "faulty"), (8, "s1", "d", "1", "again")]
+    store.append(spark.createDataFrame(sent, LOG))
+    right = [("a", "1", "one"), ("b", "1", "base"), ("c", "1", "three"), ("d", "1", "again")]
+    for _ in range(2):
+        store.roll_back("s3")
+        assert _rows(store.read()) == right
+    store.publish(spark.createDataFrame([("new", "1", "right")], SERVING), "s3")
+    assert _rows(store.read()) == [*right, ("new", "1", "right")]
+    store.compact()
+    assert _rows(store.read()) == [*right, ("new", "1", "right")]
+    with pytest.raises(ValueError, match="already folded"):
+        store.roll_back("s3")
+
+
 class _FailingClient:
     def upsert(self, entries):
         raise OSError("store unavailable")
