@@ -1,13 +1,15 @@
 """Removal of long passages that an earlier document already has.
 
-Every run of `span` consecutive words is an edge of a De Bruijn graph.  Few edges
-occur twice, so they are looked for in three steps:
-
-1. Each document is cut where the smallest hash of its short word runs (the anchor)
-   changes.  Equal edges have equal anchors, so only stretches whose anchor occurs in
-   two documents can hold a repeated edge.  That is about one row for 20 words.
-2. Edges of those stretches alone are listed and joined to their first source.
-   Neighbouring edges whose source coordinates advance with them form a path without branches and are
+Every run of `span` consecutive words is an edge of a De Bruijn graph.  Paths without branches
+are compacted before they are compared:
+
+1. Each document is cut into stretches where the smallest hash of its short word runs (the
+   anchor) changes.  Equal edges have equal anchors, so only stretches whose anchor occurs
+   in two documents can hold a repeated edge.  That is about one row for 20 words.
+2. A stretch is a path of edges, and equal stretches are joined as wholes: all but the first
+   document's are repeats.  Where a passage begins, ends or was changed, stretches with the same anchor
+   differ.  The edges of each kind of these are listed once and joined to their first
+   source.  Neighbouring edges whose source coordinates advance with them form a path and are
    compacted to one span.  Two independent 64-bit hashes must agree for a match.
 3. The words that the spans cover are removed from the documents.
 
@@ -23,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.stored import stored
+from clicktrail.llm.stored import stored, written
 
 ANCHOR_WORDS = 12
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -62,17 +64,24 @@ def _smallest(values: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def stretches(words: list[bytes], span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors of a document, and the position of the first edge that has each."""
+def stretches(words: list[bytes], span: int) -> list[np.ndarray]:
+    """The stretches of a document: anchor, first edge, last edge and two hashes of their words."""
     anchor_words = min(ANCHOR_WORDS, span)
     if len(words) < span:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
+        return [np.empty(0, np.int64)] * 5
+    values = word_hashes(words)
     with np.errstate(over="ignore"):
-        short = run_hashes(word_hashes(words), anchor_words)
+        short = run_hashes(values, anchor_words)
         short = (short ^ (short >> np.uint64(31))) * np.uint64(_BASES[1])
-    least = _smallest(short, span - anchor_words + 1)
-    starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    return least[starts].view(np.int64), starts.astype(np.int32)
+        least = _smallest(short, span - anchor_words + 1)
+        starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+        if np.diff(starts, append=len(least)).max() > span:  # then its ends don't cover all its words
+            starts = np.union1d(starts, np.arange(0, len(least), span))
+        lasts = np.append(starts[1:], len(least)) - 1
+        # The first and the last edge hold all words between them.
+        ends = [(run_hashes(values, span, base)[[starts, lasts]], np.uint64(base)) for base in _BASES]
+        hashes = [((e[0] * base + e[1]) * base + (lasts - starts).astype(np.uint64)).view(np.int64) for e, base in ends]
+    return [least[starts].view(np.int64), starts, lasts, *hashes]
 
 
 def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
@@ -84,36 +93,37 @@ def _sha(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
+_STRETCH = ["anchor", "first", "last", "key", "check"]
+
+
 def _summaries(span: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, shas, anchors, starts = [], [], [], []
+            counts, shas, found = [], [], []
             for text in batch["text"]:
                 words = (text.as_py() or "").encode().split()
-                found = stretches(words, span)
                 counts.append(len(words))
                 shas.append(_sha(words))
-                anchors.append(found[0])
-                starts.append(found[1])
+                found.append(stretches(words, span))
             if counts:
+                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+                lists = [_lists(parts, kind) for parts, kind in zip(zip(*found), kinds)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], batch["mark"], pa.array(counts, pa.int64()), pa.array(shas),
-                     _lists(anchors, pa.int64()), _lists(starts, pa.int32())],
-                    ["doc_id", "mark", "n_words", "sha", "anchors", "starts"],
+                    [batch["doc_id"], batch["mark"], pa.array(counts, pa.int64()), pa.array(shas), *lists],
+                    ["doc_id", "mark", "n_words", "sha", *_STRETCH],
                 )
 
     return run
 
 
 def _edges(span: int):
-    """The edges of each document's shared stretches, with both hashes and their position."""
+    """The edges of each document's stretches from `firsts` to `lasts`, with both hashes and their position."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, firsts, lasts in zip(*(batch[c] for c in ("doc_id", "text", "firsts", "lasts"))):
                 values = word_hashes(text.as_py().encode().split())
-                lasts = np.minimum(lasts.values.to_numpy(), len(values) - span)
-                at = np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts.values.to_numpy(), lasts)])
+                at = np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts.values.to_numpy(), lasts.values.to_numpy())])
                 with np.errstate(over="ignore"):
                     keys = [run_hashes(values, span, b)[at].view(np.int64) for b in _BASES]
                 yield pa.RecordBatch.from_arrays(
@@ -164,6 +174,23 @@ def repeated_spans(edges: DataFrame, span: int) -> DataFrame:
     )
 
 
+def _shared_stretches(stretched: DataFrame) -> DataFrame:
+    """Stretches (doc_id, mark, first, last) that an earlier document has as a whole, if `repeated`, or might have in part.
+
+    `stretched` has a struct `s` for each stretch of a document.
+    """
+    runs = stretched.select("doc_id", "mark", "s.*")
+    shared = runs.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = stored(runs.join(shared.select("anchor"), "anchor"))
+    kinds = stored(shared.groupBy("anchor", "key", "check").agg(F.min("doc_id").alias("source")))
+    varied = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
+    return (
+        shared.join(kinds.join(varied, "anchor"), ["anchor", "key", "check"])
+        .where("source < doc_id OR varied")
+        .select("doc_id", "mark", "first", "last", (F.col("source") < F.col("doc_id")).alias("repeated"))
+    )
+
+
 def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     """Count and remove words that lie in a `span`-word run which an earlier document has too.
 
@@ -173,52 +200,44 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     words; a document without an id is neither cut nor a source for others.
     """
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text")
+    arrays = "anchor array<long>, first array<int>, last array<int>, key array<long>, check array<long>"
     summaries = stored(
-        marked.mapInArrow(
-            _summaries(span),
-            "doc_id long, mark long, n_words long, sha string, anchors array<long>, starts array<int>",
-        )
+        marked.mapInArrow(_summaries(span), f"doc_id long, mark long, n_words long, sha string, {arrays}")
     )
     originals = summaries.where("doc_id IS NOT NULL").groupBy("sha").agg(F.min("doc_id").alias("first_doc"))
     # Of documents with equal words only the first is searched; the others are its copies.
     searched = summaries.join(originals, "sha").where(f"doc_id = first_doc AND n_words >= {span}")
-    runs = searched.select(
-        "doc_id",
-        "mark",
-        F.explode(
-            F.arrays_zip("anchors", "starts", F.slice("starts", 2, F.size("starts")).alias("nexts"))
-        ).alias("run"),
-    ).select(
-        "doc_id",
-        "mark",
-        F.col("run.anchors").alias("anchor"),
-        F.col("run.starts").alias("first"),
-        F.coalesce(F.col("run.nexts") - 1, F.lit(2**31 - 1)).alias("last"),
+    found = _shared_stretches(searched.select("doc_id", "mark", F.explode(F.arrays_zip(*_STRETCH)).alias("s")))
+    places = found.groupBy("doc_id", "mark").agg(
+        *(F.collect_list(F.when(kind, F.col(end))).alias(f"{name}_{end}")
+          for name, kind in (("known", F.col("repeated")), ("open", ~F.col("repeated"))) for end in ("first", "last"))
     )
-    shared = runs.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    places = (
-        runs.join(shared.select("anchor"), "anchor")
-        .distinct()
-        .groupBy("doc_id", "mark")
-        .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    # The texts that share anything are kept for the last step.
+    suspects = written(marked.join(places, ["doc_id", "mark"]))
+    listed = suspects.where(F.size("open_first") > 0).select(
+        "doc_id", "text", F.col("open_first").alias("firsts"), F.col("open_last").alias("lasts")
     )
-    # The texts that share anything are kept for the last step, so that all texts move once.
-    suspects = stored(marked.join(places, ["doc_id", "mark"]))
-    edges = suspects.mapInArrow(_edges(span), "key long, check long, doc_id long, at int")
+    edges = listed.mapInArrow(_edges(span), "key long, check long, doc_id long, at int")
     spans = (
         repeated_spans(stored(edges), span)
         .groupBy("doc_id")
         .agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     )
+    known_ends = F.transform("known_last", lambda last: last + span)
     cut = (
-        suspects.select("doc_id", "mark", "text")
-        .join(spans, "doc_id")
+        suspects.join(spans, "doc_id", "left")
+        .where(F.col("begins").isNotNull() | (F.size("known_first") > 0))
+        .select(
+            "doc_id", "mark", "text",
+            F.concat("known_first", F.coalesce("begins", F.array())).alias("begins"),
+            F.concat(known_ends, F.coalesce("ends", F.array())).alias("ends"),
+        )
         .mapInArrow(_without_spans, "doc_id long, mark long, cut long, cut_sha string")
         .distinct()
     )
     copy = F.expr(f"doc_id > first_doc AND n_words >= {span}")
     return (
-        summaries.drop("anchors", "starts")
+        summaries.drop(*_STRETCH)
         .join(originals, "sha", "left")
         .join(cut, ["doc_id", "mark"], "left")
         .select(
