@@ -2,7 +2,7 @@
 
 Linear support vector machines over letter sequences first tell the language family,
 then the closely related languages within it, one against one on both levels.  They are
-trained on a bounded number of labelled texts for each language.
+trained on a bounded number of labelled texts for each language, all pairs at the same time.
 """
 
 from dataclasses import dataclass
@@ -10,9 +10,8 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructType
@@ -127,17 +126,39 @@ def train(labelled: DataFrame, texts_per_language: int = 600, families: dict[str
     for (lang,) in sorted(sample.select("lang").distinct().collect()):
         groups.setdefault(families.get(lang, lang), []).append(lang)
 
-    def duel(first: str, second: str, ones: list[str], twos: list[str]) -> Duel:
-        rows = sample.where(F.col("lang").isin(ones + twos)).select(
-            F.col("lang").isin(twos).cast("double").alias("label"), array_to_vector("found").alias("features")
-        )
-        fit = LinearSVC(maxIter=25, regParam=1e-3, standardization=False).fit(rows)
-        return Duel(first, second, fit.coefficients.toArray().astype(np.float32), fit.intercept)
+    duels = [(a, b, groups[a], groups[b]) for a, b in combinations(sorted(groups), 2)]
+    duels += [(a, b, [a], [b]) for languages in groups.values() for a, b in combinations(languages, 2)]
+    if not duels:
+        return LanguageModel(groups, [])
+    sides = [(lang, n, side) for n, (_, _, *both) in enumerate(duels) for side, langs in enumerate(both) for lang in langs]
+    parts = sample.sparkSession.createDataFrame(sides, "lang string, duel int, side int")
+    fitted = sample.join(parts, "lang").groupBy("duel").applyInPandas(_fit_duel, "duel int, weights array<float>, intercept double")
+    found = {r.duel: r for r in fitted.collect()}  # one row for each pair of families or languages
+    return LanguageModel(
+        groups, [Duel(a, b, np.array(found[n].weights, np.float32), found[n].intercept) for n, (a, b, *_) in enumerate(duels)]
+    )
+
 
-    duels = [duel(a, b, groups[a], groups[b]) for a, b in combinations(sorted(groups), 2)]
-    for languages in groups.values():
-        duels += [duel(a, b, [a], [b]) for a, b in combinations(languages, 2)]
-    return LanguageModel(groups, duels)
+def _fit_duel(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    weights, intercept = fit_separator(np.stack(rows["found"].to_numpy()), rows["side"].to_numpy() == 1)
+    return pd.DataFrame({"duel": [key[0]], "weights": [weights], "intercept": [intercept]})
+
+
+def fit_separator(features: np.ndarray, second: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+    """A linear support vector machine with squared hinge loss: weights and intercept.
+
+    `features` are rows of length 1.  Both sides count the same, however many rows they have.
+    """
+    sign = np.where(second, 1, -1).astype(np.float32)
+    share = np.where(second, 0.5 / max(1, second.sum()), 0.5 / max(1, (~second).sum())).astype(np.float32)
+    now = ahead = np.zeros(features.shape[1] + 1, np.float32)  # the intercept comes last
+    for step in range(steps):  # Nesterov's gradient method; the slope changes at a rate of 4 at most
+        short = np.maximum(0, 1 - sign * (features @ ahead[:-1] + ahead[-1]))
+        pull = 2 * share * sign * short
+        slope = penalty * ahead - np.append(pull @ features, pull.sum())
+        before, now = now, ahead - slope / (4 + penalty)
+        ahead = now + step / (step + 3) * (now - before)
+    return now[:-1], float(now[-1])
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
@@ -160,4 +181,4 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
                     langs[i] = name
         return pa.StructArray.from_arrays([pa.array(langs), pa.array(scores)], ["lang", "score"])
 
-    return compute(text)
+    return compute.asNondeterministic()(text)  # or Spark would predict again for each use

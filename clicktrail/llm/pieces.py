@@ -54,6 +54,10 @@ class PieceCodec:
         self.table_words = table_words
         self.table: dict[str, bytes] = {}
 
+    def __reduce__(self):
+        """Every task makes a codec of its own, whose table goes when the task ends."""
+        return PieceCodec, (self.processor.serialized_model_proto(), self.table_words)
+
     def _plain_ids(self, char: str) -> list[int]:
         """Ids of one character inside a word."""
         known = self.processor.piece_to_id(char)
@@ -125,16 +129,6 @@ class _Layered(dict):
         return self.rest[key]
 
 
-_codecs: dict[bytes, PieceCodec] = {}
-
-
-def _codec(model: bytes) -> PieceCodec:
-    """The worker's own codec, made at its first batch."""
-    if model not in _codecs:
-        _codecs[model] = PieceCodec(model)
-    return _codecs[model]
-
-
 def _offsets(parts: Iterable[bytes], width: int) -> np.ndarray:
     return np.cumsum([0, *(len(p) // width for p in parts)], dtype=np.int64)
 
@@ -142,9 +136,10 @@ def _offsets(parts: Iterable[bytes], width: int) -> np.ndarray:
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Ids of each text as array<int>, without begin or end ids; a null text has none."""
 
+    codec = PieceCodec(model)
+
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(model)
         rows = [codec.encode(t.as_py()) for t in texts]
         values = pa.array(np.frombuffer(b"".join(rows), dtype=np.int32))
         return pa.ListArray.from_arrays(pa.array(_offsets(rows, 4).astype(np.int32)), values)
@@ -155,9 +150,10 @@ def encode_pieces(text: Column, model: bytes) -> Column:
 def decode_pieces(ids: Column, model: bytes) -> Column:
     """The text that each array of ids stands for; null or no ids give an empty text."""
 
+    codec = PieceCodec(model)
+
     @F.arrow_udf(StringType())
     def decode(arrays: pa.Array) -> pa.Array:
-        codec = _codec(model)
         arrays = arrays.fill_null([]) if arrays.null_count else arrays
         values = arrays.values.to_numpy(zero_copy_only=False)
         at = arrays.offsets.to_numpy()
