@@ -9,10 +9,11 @@ def test_stages_on_odd_rows(spark):
     text = "the quick brown fox jumps over the lazy dog while the band plays on and the rain keeps falling"
     rows = [(i, f"{w} went on to say {text} {w}", "en", f"s{i % 3}", 0, "x") for i, w in enumerate(["he", "she", "they", "who"])]
     rows += [(10, text, "en", None, 0, "x"), (11, text.upper(), "en", "s1", 0, "x"), (12, None, None, None, 0, None),
-             (13, "123 !", "en", "s1", 0, "x"), (14, "token = abcdef123456 und so weiter", "de", "s2", 0, "x"), (None, "der die das und", "de", "s2", 0, "x")]
+             (13, "123 !", "en", "s1", 0, "x"), (14, "token = abcdef123456 und so weiter", "de", "s2", 0, "x"), (None, "der die das und", None, "s2", 0, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, ids string")
     kept = P.keep_known_languages(spark, docs, "")
-    assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 3, 10, 11, 14, None}
+    told = {r.doc_id: r.lang for r in kept.collect()}
+    assert told == {**dict.fromkeys([0, 1, 2, 3, 10, 11], "en"), 14: "de", None: told[None]} and told[None] in ("de", "en")
     single = P.keep_one_of_near_duplicates(spark, kept, "")
     assert {10, 14, None} <= {r.doc_id for r in single.collect()} <= {0, 1, 2, 3, 10, 14, None}
     masked = P.mask_secrets(spark, single, "")
@@ -31,12 +32,14 @@ def test_one_row_stays_of_each_group_of_near_duplicates(spark, tmp_path):
         f"{w} " + " ".join(f"{w}{i * i}" for i in range(40)) for w in ("river", "market", "harbour", "winter")
     )
     rows = [(1, river), (1, river), (2, river), (2, market), (None, harbour), (None, harbour), (None, winter), (3, winter)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    rows = [(*row, "own") for row in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string").repartition(3)
     docs.write.parquet(f"{tmp_path}/docs")
     for given in (docs, spark.read.parquet(f"{tmp_path}/docs")):
         kept = P.keep_one_of_near_duplicates(spark, given, "")
         assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, river), (2, market), (None, harbour), (3, winter)}
-        assert kept.count() == 4 and kept.columns == ["doc_id", "text"]
+        assert kept.count() == 4 and kept.columns == ["doc_id", "text", "_row"]
+        assert {r._row for r in kept.collect()} == {"own"}
 
 
 def test_whole_run(spark):
