@@ -20,18 +20,37 @@ from clicktrail.sources.workspace import new_work_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+# Bytes of texts that travel to and from Python at a time.
+BATCH_BYTES = 4 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small: by default they hold 10,000 rows, however long these are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: those without a letter, null texts among them.
+    """Drop documents in no language, and name the language of those without a label.
 
-    The classifier learns from the documents' own language labels.  Without any label
+    Documents without a letter are in no language, null texts among them.  The classifier
+    learns from the documents' own labels, which stay as they are.  Without any label
     there is nothing to tell languages by, and all documents stay.
     """
+    _bound_batches(spark)
     model = languages.train(docs)
     if not model.families:
         return docs
-    return docs.where(languages.predict_language(F.col("text"), model)["lang"] != languages.UNKNOWN)
+    found = _free_name(docs, "found")
+    told = docs.withColumn(found, languages.predict_language(F.col("text"), model)["lang"])
+    return told.where(F.col(found) != languages.UNKNOWN).withColumn("lang", F.coalesce("lang", found)).drop(found)
+
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    """`name`, or a longer one that no column has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def _numbered(docs: DataFrame, name: str) -> DataFrame:
@@ -52,17 +71,23 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
     Rows are told apart by their places and not by their ids, which may be null or repeated.
     """
-    rows = _numbered(docs, "_row")
-    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), SHINGLE_WORDS, MAX_BITS)
-    grouped = stored(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = grouped.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    surplus = grouped.select("_row").join(first, "_row", "left_anti")
-    return rows.join(surplus, "_row", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    _bound_batches(spark)
+    row = _free_name(docs, "_row")
+    rows = _numbered(docs, row)
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), SHINGLE_WORDS, MAX_BITS)
+    grouped = stored(groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = grouped.groupBy("component_id").agg(F.min(order)[row].alias(row))
+    surplus = grouped.select(row).join(first, row, "left_anti")
+    return rows.join(surplus, row, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets in the texts by a mask, and count the characters anew."""
+    """Replace secrets in the texts by a mask, and count the characters anew.
+
+    All rows stay, repeated ones too; null and empty texts stay as they are.
+    """
+    _bound_batches(spark)
     tagger = secret_scan.train_tagger(docs)
     masked = docs.withColumn("text", secret_scan.mask_secrets(F.col("text"), tagger))
     if "n_chars" in docs.columns:
@@ -71,15 +96,21 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in an order that holds all sources at tempered weights throughout."""
+    """Put the documents in an order that holds all sources at tempered weights throughout.
+
+    All rows stay.  Those without a source are a source of their own; rows with equal ids may
+    come in any order.
+    """
     return mixing.mix_sources(docs).orderBy("mix_order").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' SentencePiece ids: (doc_id, source, n_tokens, ids, mix_place).
 
-    Sorting by `mix_place` gives the order in which the documents were written.
+    Sorting by `mix_place` gives the order in which the documents were written.  Null and
+    empty texts have no ids; repeated rows stay.
     """
+    _bound_batches(spark)
     model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     placed = _numbered(docs, "mix_place")
     coded = placed.select("doc_id", "source", pieces.encode_pieces(F.col("text"), model).alias("ids"), "mix_place")
