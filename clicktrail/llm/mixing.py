@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm.stored import stored
 
-# Slots of a cycle, which is how finely weights are rounded, and the least for each source.
+# Slots of a cycle, which is how finely weights are rounded; more if there are many sources.
 CYCLE = 4000
-LEAST_SLOTS = 4
+SLOTS_PER_SOURCE = 4
 # Rows that one task puts in order at a time, within a source.
 BUCKET_ROWS = 10_000
 
@@ -31,29 +31,49 @@ def tempered_weights(rows: DataFrame, source: str = "source", temper: float = 0.
     return counts.select("source", F.pow("count", F.lit(temper)).alias("weight"))
 
 
+def quality_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Weights that grow with the good text of each source: one row for each source.
+
+    `docs` has doc_id, source and text; `labels` a doc_id's quality, 1 for good and 0 for bad.
+    A source's share of good documents leans on that of all sources as if it had one more
+    labelled document.  Weights add up to 1, or are null if there is no good text at all.
+    A null source is a source.
+    """
+    judged = labels.where("quality IN (0, 1)").select("doc_id", "quality")
+    rows = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("chars"))
+    sources = rows.join(judged, "doc_id", "left").groupBy("source").agg(
+        F.count("*").alias("documents"),
+        F.sum("chars").alias("chars"),
+        F.count("quality").alias("labelled"),
+        F.coalesce(F.sum("quality"), F.lit(0)).cast("long").alias("good"),
+    )
+    everything = Window.partitionBy()
+    usual = F.coalesce(F.try_divide(F.sum("good").over(everything), F.sum("labelled").over(everything)), F.lit(1.0))
+    scored = sources.withColumn("quality", (F.col("good") + usual) / (F.col("labelled") + 1))
+    text = F.col("chars") * F.col("quality")
+    return scored.withColumn("weight", F.try_divide(text, F.sum(text).over(everything)))
+
+
 def cycle_parts(weights: DataFrame) -> DataFrame:
     """Whole parts of a cycle for each source, at least one: (source, parts, cycle).
 
-    Largest remainders are rounded up, so that the parts fill the cycle; without any
-    weight above 0 they are equal.  Otherwise such weights, and nulls, get one part.
+    A source whose weight is a whole number of slots gets exactly these, unless others have to
+    be raised to one part.  Largest remainders are rounded up.  Without any weight above 0
+    all parts are equal; otherwise such weights, and nulls, get one part.
     """
     everything = Window.partitionBy()
     usable = F.when((F.col("weight") > 0) & (F.col("weight") < float("inf")), F.col("weight")).otherwise(0.0)
     none = F.max(usable).over(everything) == 0
+    slots = F.greatest(F.lit(CYCLE), SLOTS_PER_SOURCE * F.count("*").over(everything))
     shares = (
-        weights.select("source", F.when(none, 1.0).otherwise(usable).alias("weight"))
-        .withColumn("sources", F.count("*").over(everything))
-        .withColumn("cycle", F.greatest(F.lit(CYCLE), LEAST_SLOTS * F.col("sources")))
-        .withColumn("total", F.sum("weight").over(everything))
-        .withColumn(
-            "exact",
-            F.col("weight") / F.col("total") * (F.col("cycle") - F.col("sources")),
-        )
-        .withColumn("left", F.col("cycle") - F.col("sources") - F.sum(F.floor("exact")).over(everything))
-        .withColumn("rank", F.row_number().over(everything.orderBy(F.floor("exact") - F.col("exact"), "source")))
+        weights.select("source", F.when(none, 1.0).otherwise(usable).alias("weight"), slots.alias("slots"))
+        .withColumn("exact", F.round(F.col("weight") / F.sum("weight").over(everything) * F.col("slots"), 6))
+        .withColumn("whole", F.greatest(F.lit(1), F.floor("exact")))
+        .withColumn("left", F.col("slots") - F.sum("whole").over(everything))
+        .withColumn("rank", F.row_number().over(everything.orderBy(F.col("whole") - F.col("exact"), "source")))
+        .withColumn("parts", F.col("whole") + (F.col("rank") <= F.col("left")).cast("int"))
     )
-    parts = 1 + F.floor("exact") + (F.col("rank") <= F.col("left")).cast("int")
-    return shares.select("source", parts.cast("long").alias("parts"), F.col("cycle").cast("long"))
+    return shares.select("source", F.col("parts").cast("long"), F.sum("parts").over(everything).cast("long").alias("cycle"))
 
 
 def cycle_slots(parts: DataFrame) -> DataFrame:
@@ -115,26 +135,24 @@ def mix_sources(
         F.struct("*").alias("row"), kind(source), F.xxhash64(F.col(id_column), F.lit("draw")).alias("draw")
     )
     given = tempered_weights(rows, source) if weights is None else weights
-    sizes = packed.groupBy("kind").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets"))
-    known = sizes.join(given.select(kind("source"), "weight"), "kind", "left")
+    sizes = packed.groupBy("kind").agg(F.count("*").alias("rows"))
+    known = stored(sizes.join(given.select(kind("source"), "weight"), "kind", "left"))
     slots = stored(cycle_slots(cycle_parts(known.select(F.col("kind").alias("source"), "weight"))))
 
-    # A large source is put in order by many tasks, each with a bucket of its rows.
-    dealt = packed.join(sizes, "kind").withColumn("bucket", F.pmod("draw", "buckets"))
+    # A source's rows are dealt into buckets, so that many tasks put a large one in order.
+    buckets = max(1, -(-(known.agg(F.sum("rows")).first()[0] or 0) // BUCKET_ROWS))
+    dealt = packed.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
     counts = dealt.groupBy("kind", "bucket").agg(F.count("*").alias("rows"))
     earlier = Window.partitionBy("kind").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("kind", "bucket", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
-    number = F.row_number().over(Window.partitionBy("kind", "bucket").orderBy("draw")) - 1
-    numbered = (
-        dealt.withColumn("number", number)
-        .join(before, ["kind", "bucket"])
-        .withColumn("number", F.col("before") + F.col("number"))
-        .withColumn("block", F.floor(F.col("number") / block_rows))
-    )
     parts = slots.select(F.col("source").alias("kind"), "parts", "cycle").distinct()
+    before = counts.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).drop("rows").join(parts, "kind")
+    within = F.row_number().over(Window.partitionBy("kind", "bucket").orderBy("draw")) - 1
     turns = slots.select(F.col("source").alias("kind"), "turn", "slot")
     return (
-        numbered.join(parts, "kind")
+        dealt.withColumn("within", within)
+        .join(before, ["kind", "bucket"])
+        .withColumn("number", F.col("before") + F.col("within"))
+        .withColumn("block", F.floor(F.col("number") / block_rows))
         .withColumn("turn", F.col("block") % F.col("parts"))
         .join(turns, ["kind", "turn"])
         .withColumn("mix_slot", F.floor(F.col("block") / F.col("parts")) * F.col("cycle") + F.col("slot"))

@@ -225,3 +225,22 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(fit.explained.tolist())[F.col("place")].alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def weight_sources_by_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Mixing weights of all sources from the lengths and quality labels of their documents."""
+    return mixing.quality_weights(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+# The same in DuckDB.
+SOURCE_WEIGHTS_SQL = """
+WITH sources AS (
+    SELECT source, count(*) AS documents, CAST(coalesce(sum(length(text)), 0) AS BIGINT) AS chars,
+           count(quality) AS labelled, CAST(coalesce(sum(quality), 0) AS BIGINT) AS good
+    FROM documents LEFT JOIN (SELECT doc_id, quality FROM labels WHERE quality IN (0, 1)) USING (doc_id)
+    GROUP BY source
+), scored AS (
+    SELECT *, (good + coalesce((SELECT sum(good) / nullif(sum(labelled), 0) FROM sources), 1.0)) / (labelled + 1) AS quality
+    FROM sources
+)
+SELECT *, chars * quality / nullif(sum(chars * quality) OVER (), 0) AS weight FROM scored"""
