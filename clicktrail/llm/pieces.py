@@ -134,7 +134,10 @@ def _offsets(parts: Iterable[bytes], width: int) -> np.ndarray:
 
 
 def encode_pieces(text: Column, model: bytes) -> Column:
-    """Ids of each text as array<int>, without begin or end ids; a null text has none."""
+    """Ids of each text as array<int>, without begin or end ids; a null text has none.
+
+    Texts are encoded once, however often a query uses the result.
+    """
 
     codec = PieceCodec(model)
 
@@ -144,7 +147,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
         values = pa.array(np.frombuffer(b"".join(rows), dtype=np.int32))
         return pa.ListArray.from_arrays(pa.array(_offsets(rows, 4).astype(np.int32)), values)
 
-    return encode(text)
+    return encode.asNondeterministic()(text)  # or Spark would encode again for decode_pieces
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
