@@ -34,11 +34,13 @@ def chain_copies(deduped: DataFrame, positions: DataFrame) -> DataFrame:
     return deduped.join(positions, [SESSION, SEARCH])
 
 
-def credit_chains(copies: DataFrame) -> DataFrame:
-    """Expand each copy to the positions that receive it.
+def credited_ranges(copies: DataFrame) -> DataFrame:
+    """The run of positions that receives each copy, as one row.
 
     Output: `_session`, chain, chain_end, gameid, src_pos (where the copy was
-    shown), pos (the receiving search) and numshow, numclick, numremain.
+    shown, and the first to receive it), last_pos (the last one) and numshow,
+    numclick, numremain.  Reports that only count attributed rows add up the
+    runs' lengths, which stay few where a long chain has very many rows.
     """
     ordered = Window.partitionBy(SESSION, "chain", "gameid").orderBy("pos")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -57,13 +59,21 @@ def credit_chains(copies: DataFrame) -> DataFrame:
         "chain_end",
         "gameid",
         F.col("pos").alias("src_pos"),
-        F.explode(F.sequence(F.col("pos"), last)).alias("pos"),
+        last.alias("last_pos"),
         F.when(hit & (F.col("_copies") > 1), F.lit(2)).otherwise(F.lit(1)).alias("numshow"),
         F.when(hit, F.lit(1)).otherwise(F.col("click")).alias("numclick"),
         F.col("remain").alias("numremain"),
     )
 
 
+def credit_chains(ranges: DataFrame) -> DataFrame:
+    """One row for each position (pos) of each copy's run; the other columns stay."""
+    pos = F.explode(F.sequence("src_pos", "last_pos")).alias("pos")
+    return ranges.select(
+        SESSION, "chain", "chain_end", "gameid", "src_pos", pos, "numshow", "numclick", "numremain"
+    )
+
+
 def receive(credited: DataFrame, copies: DataFrame) -> DataFrame:
     """Name the receiving search of each credited row by joining on (session, pos).
 
@@ -102,6 +112,7 @@ class Attribution:
     searches: DataFrame
     positions: DataFrame
     copies: DataFrame
+    ranges: DataFrame
     credited: DataFrame
     received: DataFrame
 
@@ -129,9 +140,10 @@ class Attribution:
             positions = copies.select(*POSITION_COLUMNS).distinct()
             deduped = copies.select(SESSION, SEARCH, "gameid", "click", "remain")
             searches = positions.select(SESSION, SEARCH, "clicked")
-        credited = credit_chains(copies)
+        ranges = credited_ranges(copies)
+        credited = credit_chains(ranges)
         received = receive(credited, copies)
-        return cls(rows, deduped, searches, positions, copies, credited, received)
+        return cls(rows, deduped, searches, positions, copies, ranges, credited, received)
 
     @property
     def attributed(self) -> DataFrame:

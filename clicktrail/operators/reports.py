@@ -181,13 +181,18 @@ def reformulation_pairs(attr: Attribution) -> DataFrame:
     )
 
 
+def _attributed_rows() -> Column:
+    """How many attributed rows a group of ranges stands for, without making them."""
+    return F.sum(F.col("last_pos") - F.col("src_pos") + 1).alias("attributed_rows")
+
+
 def chain_length_histogram(attr: Attribution) -> DataFrame:
     length = (F.col("chain_end") - F.col("chain") + 1).cast("int").alias("length")
     datekey = F.col(f"{SESSION}.datekey").alias("datekey")
     chains = attr.positions.where(F.col("pos") == F.col("chain")).groupBy(datekey, length).agg(
         F.count(F.lit(1)).alias("chains"), _count_if(F.col("head_clicked")).alias("clicked_chains")
     )
-    rows = attr.credited.groupBy(datekey, length).agg(F.count(F.lit(1)).alias("attributed_rows"))
+    rows = attr.ranges.groupBy(datekey, length).agg(_attributed_rows())
     joined = chains.join(rows, ["datekey", "length"], "left")
     return joined.select("datekey", "length", "chains", "clicked_chains",
                          F.coalesce(F.col("attributed_rows"), F.lit(0).cast("bigint")).alias("attributed_rows"))
@@ -216,7 +221,7 @@ def session_summary(attr: Attribution) -> DataFrame:
         F.max(ts).alias("last_ts"),
     )
     results = attr.deduped.groupBy(SESSION).agg(F.count(F.lit(1)).alias("results"))
-    attributed = attr.credited.groupBy(SESSION).agg(F.count(F.lit(1)).alias("attributed_rows"))
+    attributed = attr.ranges.groupBy(SESSION).agg(_attributed_rows())
     joined = searches.join(results, SESSION).join(attributed, SESSION)
     return joined.select(
         F.col(f"{SESSION}.datekey").alias("datekey"),

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators.attribution import Attribution
 from clicktrail.operators.impressions import normalize_impressions
-from clicktrail.operators.reports import late_row_report, session_summary
+from clicktrail.operators.reports import chain_length_histogram, late_row_report, long_chain_sessions, session_summary
 from clicktrail.plans import queries
 from clicktrail.sources.tables import read_table
 
@@ -29,3 +29,10 @@ def test_attribution_has_no_cross_or_nested_loop_joins(spark, sf001):
         assert "CartesianProduct" not in plan
         assert "BroadcastNestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_reports_count_attributed_rows_without_making_them(spark, sf001):
+    attr = Attribution.of(normalize_impressions(read_table(spark, sf001, "search_impressions")))
+    assert "Generate" in _plan(attr.attributed)
+    for report in (session_summary, long_chain_sessions, chain_length_histogram):
+        assert "Generate" not in _plan(report(attr))
