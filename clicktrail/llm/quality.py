@@ -41,7 +41,7 @@ SHORT_WORDS = 100
 # single one in a few lines says little.
 MEASURES = {
     "word_length": ("word_chars / n_words", 0.25, 2.0),
-    "symbol_share": ("n_symbols / word_chars", 0.01, 0.1),
+    "symbol_share": ("n_symbols / word_chars", 0.01, 0.03),
     "repeated_lines": ("n_dup_lines / (n_lines + 3)", 0.05, 0.3),
     "repeated_words": ("n_repeat_words / (n_words + 100)", 0.03, 0.1),
 }
