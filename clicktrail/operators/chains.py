@@ -19,7 +19,7 @@ clicks before and after it.  Only the summaries meet per session.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.keys import SEARCH, SESSION
+from clicktrail.operators.keys import SEARCH, SESSION, newest_first
 
 # Width of the time buckets that split a session's scan, in seconds of search time.
 DEFAULT_BUCKET_SECONDS = 600
@@ -41,15 +41,37 @@ def time_bucket(ts: Column, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Col
     )
 
 
-def newest_first() -> list[Column]:
-    return [F.col(f"{SEARCH}.ts").desc(), F.col(f"{SEARCH}.query").asc_nulls_first()]
-
-
 def oldest_first() -> list[Column]:
     """The exact reverse of newest_first (search keys are unique within a session)."""
     return [F.col(f"{SEARCH}.ts").asc(), F.col(f"{SEARCH}.query").desc_nulls_last()]
 
 
+def place_kept_rows(kept: DataFrame) -> DataFrame:
+    """The position columns of search_positions for rows of kept_rows, within their tasks."""
+    newest = Window.partitionBy(SESSION).orderBy(*newest_first())
+    whole = newest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = kept.withColumn("pos", F.dense_rank().over(newest).cast("bigint"))
+    # The frame ends with the last row of the same search, so a search's own clicks count.
+    placed = placed.select(
+        "*",
+        F.max(F.when(F.col("click") == 1, F.col("pos"))).over(newest).alias("_click"),
+        F.max("pos").over(whole).alias("n_searches"),
+    )
+    placed = placed.select(
+        *kept.columns,
+        "pos",
+        "n_searches",
+        F.col("_click").eqNullSafe(F.col("pos")).alias("clicked"),
+        F.coalesce("_click", F.lit(1).cast("bigint")).alias("chain"),
+        F.col("_click").isNotNull().alias("head_clicked"),
+    )
+    # Sorted as crediting needs it, which then sorts no more.
+    chain = Window.partitionBy(SESSION, "chain").orderBy("gameid", "pos")
+    return placed.withColumn(
+        "chain_end", F.max("pos").over(chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    )
+
+
 def search_positions(searches: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Number each session's searches and assign chains.
 

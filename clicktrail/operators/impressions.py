@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.timestamps import is_valid_timestamp, parse_timestamp
-from clicktrail.operators.keys import SEARCH, SESSION, search_key, session_key
+from clicktrail.operators.keys import SEARCH, SESSION, newest_first, search_key, session_key
 
 NORMALIZED_COLUMNS = ["udid", "sessionid", "query", "ts", "gameid", "click", "remain", "numshow", "datekey"]
 DEDUPED_COLUMNS = ["datekey", "udid", "sessionid", "query", "ts", "gameid", "click", "remain", "any_click"]
 BAD_TIMESTAMP = "bad_timestamp"
+# Sessions with more rows than this are spread over tasks; others are handled whole in one.
+LARGE_SESSION = 10_000
+ROWS_PER_TASK = 100_000
 
 
 def _flag(c):
@@ -73,10 +76,52 @@ def search_table(deduped: DataFrame) -> DataFrame:
     return deduped.groupBy(SESSION, SEARCH).agg((F.max("click") == 1).alias("clicked"))
 
 
-def dedupe_impressions(normalized: DataFrame) -> DataFrame:
+def gather_sessions(rows: DataFrame, limit: int = LARGE_SESSION) -> tuple[DataFrame, DataFrame | None]:
+    """Rows with each session whole in one task, and apart the rows of sessions of over `limit` rows.
+
+    Needs the session key as a column.  Rows move once, by session; what is derived per
+    session from them needs no further shuffle, and the rows of a session, being side by
+    side, compress well in this one.  The number of tasks follows the number of rows, so a
+    task's memory doesn't grow with the log.  The second frame, None without any large
+    session, is as it was, for operators that spread a session over tasks.
+
+    Rows are counted per hash of the session, so a shared hash may take a small session
+    to the large ones, where its results are the same.  The list of hashes holds at most
+    one for every `limit` rows.
+    """
+    session = F.xxhash64(SESSION)
+    counts = rows.groupBy(session.alias("_hash")).agg(F.count(F.lit(1)).alias("_n"))
+    total, large = counts.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)), F.collect_list(F.when(F.col("_n") > limit, F.col("_hash")))
+    ).first()
+    tasks = total // ROWS_PER_TASK + 1
+    if not large:
+        return rows.repartition(tasks, SESSION), None
+    return rows.where(~session.isin(large)).repartition(tasks, SESSION), rows.where(session.isin(large))
+
+
+def kept_rows(rows: DataFrame) -> DataFrame:
+    """The rows of dedupe_keyed for gathered sessions; `new_search` marks one row of each search."""
+    strongest = (F.col("click") * 2 + F.col("remain")).desc()
+    listed = Window.partitionBy(SESSION).orderBy(*newest_first(), "gameid", strongest)
+    before = rows.select(
+        "*", F.lag(SEARCH).over(listed).alias("_search_before"), F.lag("gameid").over(listed).alias("_game_before")
+    )
+    marked = before.withColumn("new_search", ~F.col("_search_before").eqNullSafe(F.col(SEARCH)))
+    return marked.where(F.col("new_search") | (F.col("_game_before") != F.col("gameid"))).drop(
+        "_search_before", "_game_before"
+    )
+
+
+def dedupe_impressions(normalized: DataFrame, large_session: int = LARGE_SESSION) -> DataFrame:
     """Flat form of the de-duplicated rows, with the search's any_click flag."""
-    search = Window.partitionBy(SESSION, SEARCH)
-    return dedupe_keyed(keyed(normalized)).withColumn("any_click", F.max("click").over(search)).select(
+    rows, large = gather_sessions(keyed(normalized), large_session)
+    same_search = Window.partitionBy(SESSION).orderBy(*newest_first()).rangeBetween(Window.currentRow, Window.currentRow)
+    kept = kept_rows(rows).drop("new_search").withColumn("any_click", F.max("click").over(same_search))
+    if large is not None:
+        search = Window.partitionBy(SESSION, SEARCH)
+        kept = kept.unionByName(dedupe_keyed(large).withColumn("any_click", F.max("click").over(search)))
+    return kept.select(
         F.col(f"{SESSION}.datekey").alias("datekey"),
         F.col(f"{SESSION}.udid").alias("udid"),
         F.col(f"{SESSION}.sessionid").alias("sessionid"),

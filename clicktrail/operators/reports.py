@@ -20,7 +20,8 @@ from clicktrail.functions.timestamps import (
     parse_timestamp,
 )
 from clicktrail.operators.attribution import Attribution
-from clicktrail.operators.keys import SEARCH, SESSION
+from clicktrail.operators.impressions import LARGE_SESSION, gather_sessions
+from clicktrail.operators.keys import SEARCH, SESSION, session_key
 
 
 def _count_if(cond: Column) -> Column:
@@ -247,11 +248,17 @@ def long_chain_sessions(attr: Attribution, min_length: int = 20) -> DataFrame:
 
 # --- raw impression reports -----------------------------------------------------
 
+def _per_group(rows: tuple[DataFrame, DataFrame | None], columns: list[str], *figures: Column) -> DataFrame:
+    """Figures per group of equal `columns`, which include the session's, from gathered sessions."""
+    parts = [part.groupBy(SESSION, *columns).agg(*figures) for part in rows if part is not None]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
 def _odd_flag(c: str) -> Column:
     return F.col(c).isNull() | ~F.col(c).isin(0, 1)
 
 
-def impression_validation_report(raw: DataFrame) -> DataFrame:
+def impression_validation_report(raw: DataFrame, large_session: int = LARGE_SESSION) -> DataFrame:
     ts = parse_timestamp(F.col("timestamp"))
     late = ts.isNotNull() & (local_epoch_day(ts) < datekey_epoch_day(F.col("datekey")))
     counts = raw.groupBy("datekey").agg(
@@ -266,7 +273,8 @@ def impression_validation_report(raw: DataFrame) -> DataFrame:
         _count_if(_odd_flag("isremain")).alias("odd_isremain"),
         _count_if(late).alias("late_rows"),
     )
-    repeats = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy("datekey").agg(
+    rows = gather_sessions(raw.select("*", session_key()), large_session)
+    repeats = _per_group(rows, raw.columns, F.count(F.lit(1)).alias("_n")).groupBy("datekey").agg(
         F.sum(F.col("_n") - 1).cast("bigint").alias("exact_repeats")
     )
     return counts.join(repeats, "datekey").select(
@@ -284,12 +292,15 @@ def late_row_report(raw: DataFrame) -> DataFrame:
     return counts.select("datekey", "event_day", "rows", lag.alias("lag_days"))
 
 
-def repeat_impressions_report(normalized: DataFrame) -> DataFrame:
-    exact = normalized.groupBy(*normalized.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy("datekey").agg(
+def repeat_impressions_report(normalized: DataFrame, large_session: int = LARGE_SESSION) -> DataFrame:
+    rows = gather_sessions(normalized.select("*", session_key()), large_session)
+    exact = _per_group(rows, normalized.columns, F.count(F.lit(1)).alias("_n")).groupBy("datekey").agg(
         F.sum(F.col("_n")).cast("bigint").alias("rows"),
         F.sum(F.col("_n") - 1).cast("bigint").alias("exact_repeats"),
     )
-    games = normalized.groupBy("datekey", "udid", "sessionid", "query", "ts", "gameid").agg(
+    games = _per_group(
+        rows,
+        ["datekey", "udid", "sessionid", "query", "ts", "gameid"],
         F.count(F.lit(1)).alias("_n"),
         ((F.min("click") != F.max("click")) | (F.min("remain") != F.max("remain"))).alias("_conflict"),
     ).groupBy("datekey").agg(

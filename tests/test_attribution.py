@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators.attribution import Attribution, attribute_results
 from clicktrail.operators.chains import link_searches
-from clicktrail.operators.impressions import normalize_impressions
+from clicktrail.operators.impressions import dedupe_impressions, normalize_impressions
+from clicktrail.operators.reports import impression_validation_report, repeat_impressions_report, session_summary
 from clicktrail.schemas import IMPRESSIONS
 from clicktrail.sources.tables import read_table
 from tests import model
@@ -141,6 +142,32 @@ def test_random_sessions_match_model(spark, bucket_seconds):
     assert got == expected
 
 
+@pytest.mark.parametrize("large_session", [0, 200])
+@pytest.mark.parametrize("bucket_seconds", [1, 600, 10**9])
+def test_large_sessions_match_model(spark, bucket_seconds, large_session):
+    normalized = normalize_impressions(_random_sessions(spark, 7))
+    rows = _model_rows(normalized)
+    attr = Attribution.of(normalized, bucket_seconds, large_session=large_session)
+    assert sorted((tuple(r) for r in attr.attributed.collect()), key=repr) == sorted(model.attribute(rows), key=repr)
+    got = {(r.datekey, r.udid, r.sessionid, r.query, r.ts): (r.pos, r.chain, r.clicked)
+           for r in link_searches(attr.positions).collect()}
+    assert got == model.positions(rows)
+
+
+def test_reports_are_the_same_for_large_sessions(spark):
+    raw = _random_sessions(spark, 5)
+    normalized = normalize_impressions(raw)
+    for report, rows in (
+        (dedupe_impressions, normalized), (repeat_impressions_report, normalized), (impression_validation_report, raw),
+    ):
+        whole, *spread = [sorted(map(repr, report(rows, large_session=n).collect())) for n in (10**9, 0, 200)]
+        assert whole and spread == [whole, whole]
+    whole, *spread = [
+        sorted(map(repr, session_summary(Attribution.of(normalized, large_session=n)).collect())) for n in (10**9, 0, 200)
+    ]
+    assert whole and spread == [whole, whole]
+
+
 def test_link_searches_match_model(spark):
     normalized = normalize_impressions(_random_sessions(spark, 11))
     expected = model.positions(_model_rows(normalized))

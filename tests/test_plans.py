@@ -36,3 +36,8 @@ def test_reports_count_attributed_rows_without_making_them(spark, sf001):
     assert "Generate" in _plan(attr.attributed)
     for report in (session_summary, long_chain_sessions, chain_length_histogram):
         assert "Generate" not in _plan(report(attr))
+
+
+def test_impressions_are_shuffled_once(spark, sf001):
+    for query in (queries.attribute_results, queries.dedupe_impressions, queries.build_searches, queries.build_sessions):
+        assert _plan(query(spark, sf001)).count("Exchange ") == 1
