@@ -105,7 +105,8 @@ def run_days(
     attributed = Attribution.of(normalize_impressions(raw), materialize=True).attributed
     overwrite_partitions(spark, attributed, wh.attributed, ATTRIBUTED, days, good, options.max_attributed_files)
     stored = scan_table(spark, wh.attributed, ATTRIBUTED).where(F.col("datekey").isin(days))
-    overwrite_partitions(spark, daily_counts(stored), wh.counts, COUNTS, days, good, options.max_count_files)
+    counts = daily_counts(stored)
+    overwrite_partitions(spark, counts, wh.counts, COUNTS, days, good, options.max_count_files, rebalance=False)
 
 
 def daily_ctr_job(
@@ -243,7 +244,7 @@ def fold_snapshots(
     counted = [r[0] for r in daily.groupBy("datekey").agg(F.count(F.lit(1))).collect()]
     earliest = min(counted) if counted else None
     present = [snapshot_of(d) for d in days if seed_has_shows or (earliest is not None and d >= earliest)]
-    overwrite_partitions(spark, snapshots, wh.counts, COUNTS, keys, present)
+    overwrite_partitions(spark, snapshots, wh.counts, COUNTS, keys, present, rebalance=False)
     return scan_partition(spark, wh.counts, COUNTS, snapshot_of(last))
 
 

@@ -152,6 +152,7 @@ def overwrite_partitions(
     keys: list[str],
     present: list[str],
     max_files: int | None = None,
+    rebalance: bool = True,
 ) -> None:
     """Replace partitions `keys` of a table in one write.
 
@@ -161,12 +162,17 @@ def overwrite_partitions(
     rows survive.  Each partition is marked complete after the write.  Without
     `max_files`, rows are rebalanced by partition so that adaptive execution
     splits a large day into evenly sized files instead of one file per task.
+    Without `rebalance`, each task writes its own rows: sums come from a shuffle
+    that adaptive execution has sized already, and need no second one.
     """
     if set(present) - set(keys):
         raise ValueError("present keys must be among the keys being replaced")
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     out = df.where(F.col(PARTITION_COLUMN).isin(present)).select(*cols)
-    out = out.repartition(max_files) if max_files is not None else out.hint("rebalance", PARTITION_COLUMN)
+    if max_files is not None:
+        out = out.repartition(max_files)
+    elif rebalance:
+        out = out.hint("rebalance", PARTITION_COLUMN)
     if present:
         (out.write.option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN)
          .mode("overwrite").parquet(table_root))

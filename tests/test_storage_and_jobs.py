@@ -203,3 +203,12 @@ def test_publish_flushes_bounded_batches(spark):
     entries = spark.createDataFrame([("k", str(i), "0.5") for i in range(7)], SERVING).coalesce(1)
     publish_entries(entries, lambda: _RecordingClient(folder), batch_size=3)
     assert sorted(int(open(os.path.join(folder, f)).read()) for f in os.listdir(folder)) == [1, 3, 3]
+
+
+def test_sums_are_written_by_the_tasks_that_made_them(spark, tmp_path):
+    rows = spark.range(0, 9, 1, 3).selectExpr(
+        "'t' AS searchterm", "int(id) AS gameid", "1D AS numshow", "0D AS numclick", "0D AS numremain", "'20240101' AS datekey"
+    )
+    P.overwrite_partitions(spark, rows, str(tmp_path), COUNTS, ["20240101"], ["20240101"], rebalance=False)
+    assert len(list(tmp_path.glob("datekey=20240101/*.parquet"))) == 3
+    assert sorted(r.gameid for r in P.scan_table(spark, str(tmp_path), COUNTS).collect()) == list(range(9))
