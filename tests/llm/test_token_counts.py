@@ -2,6 +2,7 @@ import os
 import random
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from clicktrail.llm import token_counts
@@ -30,6 +31,17 @@ def test_counts_after_any_edits_equal_counting_anew(encoding, monkeypatch):
             assert (tree.chars[1], tree.tokens[1]) == (len(text), len(encoding.encode_ordinary(text)))
 
 
+def test_texts_are_encoded_by_the_whole_pattern_without_looking_ahead(encoding):
+    ranks = {token: encoding.encode_single_token(token) for token in encoding.token_byte_values()}
+    whole = tiktoken.Encoding("whole", pat_str=token_counts.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pick = random.Random(3)
+    parts = ["a", "the", " ", "  ", "\n", "\r\n", "\t", "'s", "12", "!", "é", "漢", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "\u3000"]
+    for _ in range(5000):
+        text = "".join(pick.choices(parts, k=pick.randrange(12)))
+        assert encoding.encode_ordinary(text) == whole.encode_ordinary(text), repr(text)
+    assert "(?!" not in encoding._pat_str
+
+
 def test_only_the_edited_leaf_is_encoded_again(encoding):
     text = "some quite ordinary words " * 2000
     tree = CountTree.of(text, encoding)
