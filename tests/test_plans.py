@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from clicktrail.operators import impressions
 from clicktrail.operators.attribution import Attribution
 from clicktrail.operators.impressions import normalize_impressions
 from clicktrail.operators.reports import chain_length_histogram, late_row_report, long_chain_sessions, session_summary
@@ -41,3 +42,18 @@ def test_reports_count_attributed_rows_without_making_them(spark, sf001):
 def test_impressions_are_shuffled_once(spark, sf001):
     for query in (queries.attribute_results, queries.dedupe_impressions, queries.build_searches, queries.build_sessions):
         assert _plan(query(spark, sf001)).count("Exchange ") == 1
+
+
+def test_jobs_write_attributed_rows_by_day_without_another_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(impressions, "ROWS_PER_TASK", 100)
+    days = [f"2024010{d}" for d in range(1, 6)]
+    rows = spark.range(1000).select(
+        F.element_at(F.lit(days), (F.col("id") % 5 + 1).cast("int")).alias("datekey"), F.col("id").cast("string").alias("udid"),
+        F.lit("s").alias("sessionid"), F.lit("t").alias("query"), F.lit(1).cast("bigint").alias("ts"),
+        F.lit(1).alias("gameid"), F.lit(0).alias("click"), F.lit(0).alias("remain"),
+    )
+    attributed = Attribution.of(rows, by_day=True).attributed
+    assert _plan(attributed).count("Exchange ") == 1
+    placed = attributed.select(F.spark_partition_id().alias("task"), "datekey").distinct().groupBy("task").count().collect()
+    assert len(placed) > 5 and sum(r["count"] for r in placed) < len(placed) + len(days)
+    assert attributed.count() == 1000
