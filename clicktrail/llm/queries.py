@@ -19,6 +19,7 @@ from clicktrail.llm import (
     vectors,
     whitening,
 )
+from clicktrail.llm.batches import bound_batches
 from clicktrail.llm.token_counts import read_ranks
 from clicktrail.sources.tables import table_path
 
@@ -157,6 +158,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     Returns doc_id, n_tokens and SHA-256 digests of the ids (decimal, joined by commas)
     and of the decoded bytes.
     """
+    bound_batches(spark)
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     coded = _table(spark, folder, "documents").select(
         "doc_id", byte_pairs.encode_byte_pairs(F.col("text"), ranks).alias("ids")

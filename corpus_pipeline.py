@@ -14,19 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import languages, mixing, pieces, secret_scan, simhash
+from clicktrail.llm.batches import bound_batches
 from clicktrail.llm.stored import stored
 from clicktrail.sources.tables import table_path
 from clicktrail.sources.workspace import new_work_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-# Bytes of texts that travel to and from Python at a time.
-BATCH_BYTES = 4 << 20
-
-
-def _bound_batches(spark: SparkSession) -> None:
-    """Make the session's Arrow batches small: by default they hold 10,000 rows, however long these are."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     learns from the documents' own labels, which stay as they are.  Without any label
     there is nothing to tell languages by, and all documents stay.
     """
-    _bound_batches(spark)
+    bound_batches(spark)
     model = languages.train(docs)
     if not model.families:
         return docs
@@ -71,7 +65,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
     Rows are told apart by their places and not by their ids, which may be null or repeated.
     """
-    _bound_batches(spark)
+    bound_batches(spark)
     row = _free_name(docs, "_row")
     rows = _numbered(docs, row)
     groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), SHINGLE_WORDS, MAX_BITS)
@@ -87,7 +81,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     All rows stay, repeated ones too; null and empty texts stay as they are.
     """
-    _bound_batches(spark)
+    bound_batches(spark)
     tagger = secret_scan.train_tagger(docs)
     masked = docs.withColumn("text", secret_scan.mask_secrets(F.col("text"), tagger))
     if "n_chars" in docs.columns:
@@ -110,7 +104,7 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Sorting by `mix_place` gives the order in which the documents were written.  Null and
     empty texts have no ids; repeated rows stay.
     """
-    _bound_batches(spark)
+    bound_batches(spark)
     model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     placed = _numbered(docs, "mix_place")
     coded = placed.select("doc_id", "source", pieces.encode_pieces(F.col("text"), model).alias("ids"), "mix_place")

@@ -7,10 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 from tests.llm.test_manifest import tree
 from tests.llm.test_quality import plain_counts
 from tests.llm.test_repeats import brute as without_repeats
@@ -18,6 +20,7 @@ from tests.llm.test_simhash import plain_groups
 from tests.llm.test_vectors import brute as near_pairs
 
 from clicktrail.llm import queries
+from clicktrail.llm.batches import BATCH_BYTES
 from clicktrail.llm.byte_pairs import PairCodec
 from clicktrail.llm.token_counts import PATTERN, read_ranks
 
@@ -61,6 +64,14 @@ def test_byte_pair_round_trip(spark, odd, docs):
     assert not found
 
 
+def test_byte_pair_batches_are_bounded_by_bytes(spark, odd):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    queries.byte_pair_round_trip(spark, odd)
+    size = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts), pa.int64()), "long")
+    texts = spark.range(0, 1000, 1, 1).select(F.repeat(F.lit("word "), 4000).alias("text"))  # 20 MB
+    assert texts.select(F.max(size("text"))).first()[0] < 2 * BATCH_BYTES
+
+
 def test_document_manifest(spark, odd, docs):
     def leaf(d, text):
         values = [d["doc_id"], d["source"], d["lang"], d["n_chars"], text]
