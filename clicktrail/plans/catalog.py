@@ -17,6 +17,7 @@ from clicktrail.plans.jobs import MissingSnapshotError
 from clicktrail.schemas import ATTRIBUTED, COUNTS, IMPRESSIONS
 from clicktrail.sources.named_tables import (
     create_table,
+    deal_to_buckets,
     drop_partitions,
     list_partition,
     partition_keys,
@@ -35,9 +36,14 @@ class CtrTables:
         return cls(*(f"{database}.{name}" for name in ("search_impressions", "search_attributed", "ctr_counts")))
 
     def create(self, spark: SparkSession) -> None:
-        """Create the tables that don't exist, with their fixed schemas."""
-        for name, schema in ((self.impressions, IMPRESSIONS), (self.attributed, ATTRIBUTED), (self.counts, COUNTS)):
-            create_table(spark, name, schema, "datekey")
+        """Create the tables that don't exist, with their fixed schemas.
+
+        Counts are kept in buckets by term, so that a day's counts are added to the snapshot
+        of the day before where they lie.
+        """
+        create_table(spark, self.impressions, IMPRESSIONS, "datekey")
+        create_table(spark, self.attributed, ATTRIBUTED, "datekey")
+        create_table(spark, self.counts, COUNTS, "datekey", bucketed_by="searchterm")
 
 
 def _check_history(spark: SparkSession, day: str, tables: CtrTables) -> None:
@@ -65,7 +71,6 @@ def cumulative_ctr_job(spark: SparkSession, day: str, tables: CtrTables, store_a
     if store_attributed:
         put_partition(attributed, tables.attributed, ATTRIBUTED, "datekey", day)
         attributed = spark.table(tables.attributed).where(F.col("datekey") == day)
-    put_partition(daily_counts(attributed), tables.counts, COUNTS, "datekey", day)
-    counts = spark.table(tables.counts)
-    history, daily = (counts.where(F.col("datekey") == key) for key in (snapshot_of(shift_day(day, -1)), day))
-    put_partition(cap_exposure(merge_counts(history, daily, snapshot)), tables.counts, COUNTS, "datekey", snapshot)
+    put_partition(deal_to_buckets(daily_counts(attributed), tables.counts), tables.counts, COUNTS, "datekey", day)
+    both = spark.table(tables.counts).where(F.col("datekey").isin(snapshot_of(shift_day(day, -1)), day))
+    put_partition(cap_exposure(merge_counts(both, None, snapshot)), tables.counts, COUNTS, "datekey", snapshot)

@@ -4,9 +4,13 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators import impressions
 from clicktrail.operators.attribution import Attribution
+from clicktrail.operators.counts import merge_counts
 from clicktrail.operators.impressions import normalize_impressions
 from clicktrail.operators.reports import chain_length_histogram, late_row_report, long_chain_sessions, session_summary
 from clicktrail.plans import queries
+from clicktrail.plans.catalog import CtrTables
+from clicktrail.schemas import COUNTS
+from clicktrail.sources.named_tables import add_rows, new_database, put_partition
 from clicktrail.sources.tables import read_table
 
 
@@ -57,3 +61,17 @@ def test_jobs_write_attributed_rows_by_day_without_another_shuffle(spark, monkey
     placed = attributed.select(F.spark_partition_id().alias("task"), "datekey").distinct().groupBy("task").count().collect()
     assert len(placed) > 5 and sum(r["count"] for r in placed) < len(placed) + len(days)
     assert attributed.count() == 1000
+
+
+def test_snapshots_of_named_tables_are_merged_without_a_shuffle(spark):
+    tables = CtrTables.within(new_database(spark, "merged"))
+    tables.create(spark)
+    rows = [("a", 1, 2.0, 1.0, 0.0, "sum_20250601"), (None, 1, 1.0, 0.0, 0.0, "sum_20250601"), ("a", 1, 3.0, 1.0, 1.0, "20250602")]
+    add_rows(spark.createDataFrame(rows[:2], COUNTS), tables.counts, COUNTS)
+    put_partition(spark.createDataFrame(rows[2:], COUNTS), tables.counts, COUNTS, "datekey", "20250602")
+    both = spark.table(tables.counts).where(F.col("datekey").isin("sum_20250601", "20250602"))
+    merged = merge_counts(both, None, "sum_20250602")
+    assert "Exchange" not in _plan(merged)
+    assert {tuple(r) for r in merged.collect()} == {("a", 1, 5.0, 2.0, 1.0, "sum_20250602"), (None, 1, 1.0, 0.0, 0.0, "sum_20250602")}
+    # Only the tables that were asked for are listed.
+    assert spark.sql(f"SHOW TABLES IN {tables.counts.partition('.')[0]}").count() == 3
